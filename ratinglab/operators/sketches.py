@@ -1,0 +1,50 @@
+"""Frequent items with bounded counting error (mergeable Misra-Gries summaries).
+
+Each partition keeps at most ``capacity`` counters. When a partition sees more distinct items,
+every counter drops by the (capacity+1)-th largest count and non-positive counters go; this
+under-counts any item by at most n_partition / (capacity + 1). Partition summaries are added up
+with a normal aggregation, so the total error is at most N / (capacity + 1) and only
+``capacity`` rows per partition are shuffled, however long the tail of rare items.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(counts: Counter, capacity: int) -> Counter:
+    if len(counts) <= capacity:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[capacity]
+    return Counter({k: v - cut for k, v in counts.items() if v > cut})
+
+
+def _summaries(capacity: int, item_col: str):
+    def summarize(batches):
+        counts: Counter = Counter()
+        for pdf in batches:
+            batch = pdf[item_col].value_counts()
+            counts.update(dict(zip(batch.index, batch.to_numpy().tolist())))
+            if len(counts) > 4 * capacity:
+                counts = _reduce(counts, capacity)
+        counts = _reduce(counts, capacity)
+        yield pd.DataFrame({"item": list(counts.keys()), "n": list(counts.values())},
+                           columns=["item", "n"]).astype({"n": "int64"})
+    return summarize
+
+
+def frequent_items(df: DataFrame, item_col: str, k: int, max_error: float = 0.001) -> DataFrame:
+    """The ``k`` items with the largest estimated counts: (item, n_est).
+
+    ``n_est`` never exceeds the true count and is below it by at most ``max_error`` * N.
+    """
+    capacity = int(1.0 / max_error)
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
+    partial = df.select(item_col).mapInPandas(_summaries(capacity, item_col), schema)
+    merged = partial.groupBy("item").agg(F.sum("n").alias("n_est"))
+    return merged.orderBy(F.col("n_est").desc(), F.col("item").asc()).limit(k)
