@@ -129,22 +129,29 @@ class NetworkState:
 
 # ---------------------------------------------------------------- scoring in the JVM
 
-def hidden_columns(state: NetworkState, features: str = "features") -> list[Column]:
-    x = F.col(features)
-    cols = []
+def _num(x: float) -> str:
+    """A double as an exact Spark SQL double literal."""
+    return f"{float(x)!r}D"
+
+
+def hidden_sql(state: NetworkState, features: str = "features") -> list[str]:
+    """SQL text of each hidden unit, ``tanh(b_j + sum_i features[i] * W_ij)``."""
+    x = f"`{features}`"
+    units = []
     for j in range(state.n_hidden):
-        z = F.lit(float(state.b1[j]))
-        for i in range(state.n_in):
-            z = z + x.getItem(i) * F.lit(float(state.w1[i, j]))
-        cols.append(F.tanh(z))
-    return cols
+        terms = " + ".join(f"{x}[{i}] * {_num(state.w1[i, j])}" for i in range(state.n_in))
+        units.append(f"tanh({_num(state.b1[j])} + {terms})")
+    return units
+
+
+def prediction_sql(state: NetworkState, hidden: list[str]) -> str:
+    terms = " + ".join(f"({a}) * {_num(state.w2[j])}" for j, a in enumerate(hidden))
+    return f"{_num(state.b2)} + {terms}"
 
 
 def prediction_column(state: NetworkState, features: str = "features") -> Column:
-    out = F.lit(float(state.b2))
-    for j, a in enumerate(hidden_columns(state, features)):
-        out = out + a * F.lit(float(state.w2[j]))
-    return out
+    """The network's output as one built-in expression, compiled into the JVM stage."""
+    return F.expr(prediction_sql(state, hidden_sql(state, features)))
 
 
 def predict(state: NetworkState, df: DataFrame, features: str = "features",
@@ -152,29 +159,53 @@ def predict(state: NetworkState, df: DataFrame, features: str = "features",
     return df.withColumn(output, prediction_column(state, features))
 
 
-# ---------------------------------------------------------------- full-batch gradient as one aggregation
+# ---------------------------------------------------------------- full-batch gradient
+
+PARTIAL_GRADIENT_SCHEMA = T.StructType([
+    T.StructField("grad", T.ArrayType(T.DoubleType())),
+    T.StructField("loss", T.DoubleType()),
+    T.StructField("n", T.LongType()),
+])
+
+
+def _partial_gradients(flat, n_in, n_h, features, label):
+    """mapInPandas function: per partition, the summed (unscaled) gradient terms and loss."""
+
+    def partial(batches):
+        w = np.asarray(flat, dtype=np.float64)
+        k = n_in * n_h
+        w1, b1, w2, b2 = w[:k].reshape(n_in, n_h), w[k:k + n_h], w[k + n_h:k + 2 * n_h], w[-1]
+        g = np.zeros(len(w))
+        loss, n = 0.0, 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf[features].to_numpy()).astype(np.float64)
+            y = pdf[label].to_numpy(dtype=np.float64)
+            a = np.tanh(x @ w1 + b1)
+            e = a @ w2 + b2 - y
+            d = np.outer(e, w2) * (1.0 - a * a)
+            g += np.concatenate([(x.T @ d).ravel(), d.sum(axis=0), a.T @ e, [e.sum()]])
+            loss += float(e @ e)
+            n += len(y)
+        yield pd.DataFrame({"grad": [g.tolist()], "loss": [loss], "n": [n]})
+
+    return partial
+
 
 def full_batch_gradient(state: NetworkState, df: DataFrame, features: str = "features",
                         label: str = "label") -> tuple[np.ndarray, float, int]:
-    """(gradient in flat layout, mean loss, rows) of the mean squared error over all rows."""
-    n_in, n_h = state.n_in, state.n_hidden
-    acts = df.select(F.col(features).alias("_x"), F.col(label).alias("_y"),
-                     *[a.alias(f"_a{j}") for j, a in enumerate(hidden_columns(state, features))])
-    pred = F.lit(float(state.b2))
-    for j in range(n_h):
-        pred = pred + F.col(f"_a{j}") * F.lit(float(state.w2[j]))
-    err = acts.select("*", (pred - F.col("_y")).alias("_e"))
-    e = F.col("_e")
-    deltas = [e * F.lit(float(state.w2[j])) * (F.lit(1.0) - F.col(f"_a{j}") * F.col(f"_a{j}")) for j in range(n_h)]
-    sums = [F.sum(F.col("_x").getItem(i) * deltas[j]) for i in range(n_in) for j in range(n_h)]
-    sums += [F.sum(deltas[j]) for j in range(n_h)]
-    sums += [F.sum(e * F.col(f"_a{j}")) for j in range(n_h)]
-    sums += [F.sum(e), F.sum(e * e), F.count(F.lit(1))]
-    row = err.agg(*[s.alias(f"_g{k}") for k, s in enumerate(sums)]).first()
-    values = np.array([row[k] for k in range(len(sums))], dtype=np.float64)
-    n = int(values[-1])
-    grad = 2.0 * values[:-2] / n
-    return grad, float(values[-2] / n), n
+    """(gradient in flat layout, mean loss, rows) of the mean squared error over all rows.
+
+    Each partition adds its rows' gradient terms with NumPy and emits one 611-value row; only
+    those per-partition sums reach the driver, as in a tree aggregation.
+    """
+    fn = _partial_gradients(state.flat(), state.n_in, state.n_hidden, features, label)
+    parts = df.select(features, label).mapInPandas(fn, PARTIAL_GRADIENT_SCHEMA).collect()
+    n = sum(r["n"] for r in parts)
+    total = sum(np.asarray(r["grad"], dtype=np.float64) for r in parts if r["n"] > 0)
+    loss = sum(r["loss"] for r in parts)
+    return 2.0 * total / n, loss / n, n
 
 
 def momentum_step(state: NetworkState, grad: np.ndarray, lr: float = LEARNING_RATE,
