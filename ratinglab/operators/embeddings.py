@@ -1,0 +1,49 @@
+"""Learned word embeddings (MLlib Word2Vec) for category lists and tip nouns.
+
+Sentences are sorted by a key before fitting so that a rerun with the same seed sees the same
+sentence order. MLlib trains each partition separately and averages; the partition count grows
+with the number of sentences (one partition below ``SENTENCES_PER_PARTITION``). The vocabulary
+and its vectors are model-sized and live on the driver, as in any MLlib Word2Vec model.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.feature import Word2Vec, Word2VecModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SEED = 12345
+MIN_COUNT = 0
+MAX_SENTENCE_LENGTH = 1000
+SENTENCES_PER_PARTITION = 1_000_000
+
+
+def _words(col: str) -> F.Column:
+    return F.filter(F.col(col), lambda w: w.isNotNull())
+
+
+def fit_embeddings(sentences: DataFrame, words_col: str, size: int, order_cols: list[str],
+                   seed: int = SEED, min_count: int = MIN_COUNT, num_partitions: int | None = None) -> Word2VecModel:
+    """Fit Word2Vec on ``sentences[words_col]`` (array<string>), in ``order_cols`` order."""
+    ordered = sentences.select(*order_cols, _words(words_col).alias("_words")).orderBy(*order_cols)
+    if num_partitions is None:
+        num_partitions = max(1, math.ceil(ordered.count() / SENTENCES_PER_PARTITION))
+    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="_words", outputCol="_vector",
+                   numPartitions=num_partitions, maxSentenceLength=MAX_SENTENCE_LENGTH)
+    return w2v.fit(ordered)
+
+
+def word_vectors(model: Word2VecModel) -> DataFrame:
+    """(word, vector array<double>) for every word of the model's vocabulary."""
+    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+
+
+def embed_lists(model: Word2VecModel, df: DataFrame, words_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the mean of the list's word vectors. Unknown words count as zero vectors
+    but stay in the divisor; an empty list gives zeros."""
+    staged = df.withColumn("_words", _words(words_col))
+    model = model.copy().setInputCol("_words").setOutputCol("_vector")
+    return model.transform(staged).withColumn(out_col, vector_to_array("_vector")).drop("_words", "_vector")
