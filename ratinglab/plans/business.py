@@ -381,3 +381,8 @@ SELECT slot, value,
        CAST(row_number() OVER (PARTITION BY slot ORDER BY CASE WHEN value = 0.0 THEN 0 ELSE 1 END, value) - 1
             AS INTEGER) AS index
 FROM pairs WHERE slot IN (SELECT slot FROM small)"""
+
+ELIGIBLE_ALL_SQL = ELIGIBLE_PA_SQL.replace("state = 'PA' AND ", "")
+
+ALL_STATES_FEATURES_FIXED_SQL = "WITH " + ELIGIBLE_ALL_SQL + ENTRIES_SQL + HASHED_CATEGORY_VECTORS_SQL + """done AS (SELECT 1)
+SELECT f.business_id, e.state, f.label, f.features FROM fixed_rows f JOIN eligible e USING (business_id)"""
