@@ -218,46 +218,61 @@ def momentum_step(state: NetworkState, grad: np.ndarray, lr: float = LEARNING_RA
 # ---------------------------------------------------------------- minibatch training per shard
 
 def _shard_trainer(flat, velocity, n_in, n_h, epochs, lr, momentum, iterations, eval_incoming):
-    """A function for applyInPandas: train one shard for ``epochs`` epochs from the given state."""
+    """A function for applyInPandas: train one shard for ``epochs`` epochs from the given state.
 
-    def unpack(w):
-        k = n_in * n_h
-        return w[:k].reshape(n_in, n_h), w[k:k + n_h], w[k + n_h:k + 2 * n_h], w[-1]
-
-    def forward(w, x):
-        w1, b1, w2, b2 = unpack(w)
-        a = np.tanh(x @ w1 + b1)
-        return a, a @ w2 + b2
+    Parameters and velocities are views into two flat vectors, updated in place; every batch's
+    inputs are made contiguous once, so an update is a handful of small BLAS calls.
+    """
+    k1, k2, k3 = n_in * n_h, n_in * n_h + n_h, n_in * n_h + 2 * n_h
 
-    def gradient(w, x, y):
-        _, _, w2, _ = unpack(w)
-        a, pred = forward(w, x)
-        g_pred = 2.0 * (pred - y) / len(y)
-        d_hidden = np.outer(g_pred, w2) * (1.0 - a * a)
-        return np.concatenate([(x.T @ d_hidden).ravel(), d_hidden.sum(axis=0), a.T @ g_pred, [g_pred.sum()]])
+    def views(vec):
+        return vec[:k1].reshape(n_in, n_h), vec[k1:k2], vec[k2:k3], vec[k3:]
 
     def loss_sum(w, x, y):
-        _, pred = forward(w, x)
-        return float(np.sum((pred - y) ** 2))
+        w1, b1, w2, b2 = views(w)
+        e = np.tanh(x @ w1 + b1) @ w2 + b2[0] - y
+        return float(e @ e)
 
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["batch", "batch_pos"], kind="mergesort")
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        x = np.ascontiguousarray(np.stack(pdf["features"].to_numpy()), dtype=np.float64)
         y = pdf["label"].to_numpy(dtype=np.float64)
         bounds = np.flatnonzero(np.diff(pdf["batch"].to_numpy())) + 1
-        starts = np.concatenate([[0], bounds])
-        ends = np.concatenate([bounds, [len(y)]])
+        starts = np.concatenate([[0], bounds]).astype(int)
+        ends = np.concatenate([bounds, [len(y)]]).astype(int)
+        # inputs with a trailing 1, so [W1; b1] (stored contiguously) is one matrix
+        xa = np.hstack([x, np.ones((len(y), 1))])
+        batches = [(xa[s:e], np.ascontiguousarray(xa[s:e].T), y[s:e]) for s, e in zip(starts, ends)]
         w = np.array(flat, dtype=np.float64)
         v = np.array(velocity, dtype=np.float64)
+        g = np.zeros_like(w)
+        step = np.zeros_like(w)
+        w1a, w2, b2 = w[:k2].reshape(n_in + 1, n_h), w[k2:k3], w[k3:]
+        g1a, g2, gb2 = g[:k2].reshape(n_in + 1, n_h), g[k2:k3], g[k3:]
         incoming = loss_sum(w, x, y) if eval_incoming else float("nan")
         losses = []
         for _ in range(epochs):
-            for s, e in zip(starts, ends):
-                xb, yb = x[s:e], y[s:e]
+            for xb, xbt, yb in batches:
+                scale = 2.0 / len(yb)
                 for _ in range(iterations):
-                    g = gradient(w, xb, yb)
-                    v = momentum * v - lr * g
-                    w = w + momentum * v - lr * g
+                    a = np.tanh(xb @ w1a)
+                    gp = a @ w2
+                    gp += b2[0] - yb
+                    gp *= scale
+                    np.dot(a.T, gp, out=g2)
+                    gb2[0] = gp.sum()
+                    a *= a
+                    np.subtract(1.0, a, out=a)
+                    a *= gp[:, None]
+                    a *= w2
+                    np.dot(xbt, a, out=g1a)
+                    # v <- mu v - lr g ;  w <- w + mu v - lr g
+                    np.multiply(g, -lr, out=g)
+                    v *= momentum
+                    v += g
+                    np.multiply(v, momentum, out=step)
+                    step += g
+                    w += step
             losses.append(loss_sum(w, x, y))
         return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "n": [len(y)],
                              "incoming_loss": [incoming], "loss_sums": [losses],
