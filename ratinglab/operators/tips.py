@@ -21,6 +21,8 @@ from ratinglab.operators.joins import broadcast_if_small
 from ratinglab.operators.ranking import global_rank
 
 MAX_LEXICON_ROWS = 1_000_000
+MAX_ID_SET_ROWS = 2_000_000
+MAX_VECTOR_ROWS = 500_000
 
 
 def distinct_tips(tips: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def distinct_tips(tips: DataFrame) -> DataFrame:
 
 def region_tips(tips: DataFrame, businesses: DataFrame, state: str | None = "PA") -> DataFrame:
     """Distinct tips whose business_id is exactly a business of the region."""
-    ids = region_business_ids(businesses, state)
+    ids = broadcast_if_small(region_business_ids(businesses, state), MAX_ID_SET_ROWS)
     return distinct_tips(tips.join(ids, "business_id", "left_semi"))
 
 
@@ -40,14 +42,15 @@ def business_ids(businesses: DataFrame) -> DataFrame:
 
 def with_known(tips: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add ``known``: the tip's business_id equals some listing's id, byte for byte."""
-    ids = business_ids(businesses).withColumn("_known", F.lit(True))
+    ids = broadcast_if_small(business_ids(businesses).withColumn("_known", F.lit(True)), MAX_ID_SET_ROWS)
     return tips.join(ids, "business_id", "left").withColumn(
         "known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
 
 def orphan_tips(tips: DataFrame, businesses: DataFrame) -> DataFrame:
     """Distinct tips whose business is not listed: (tip_id, business_id)."""
-    orphans = tips.select("tip_id", "business_id").join(business_ids(businesses), "business_id", "left_anti")
+    ids = broadcast_if_small(business_ids(businesses), MAX_ID_SET_ROWS)
+    orphans = tips.select("tip_id", "business_id").join(ids, "business_id", "left_anti")
     return distinct_tips(orphans).select("tip_id", "business_id")
 
 
@@ -89,7 +92,7 @@ def ranked_counts(counts: DataFrame) -> DataFrame:
 
 def vocabulary_tokens(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Tokens that exactly equal a vocabulary term (semi-join on the token)."""
-    terms = vocabulary.select(F.col("term").alias("token")).distinct()
+    terms = broadcast_if_small(vocabulary.select(F.col("term").alias("token")).distinct(), MAX_ID_SET_ROWS)
     return tokens.join(terms, "token", "left_semi")
 
 
@@ -126,7 +129,7 @@ def mean_token_vectors(counts: DataFrame, vectors: DataFrame, dim: int) -> DataF
     which doubles as the vocabulary filter. The sum per slot is a plain aggregate, so Spark adds
     the partial sums map-side.
     """
-    joined = counts.join(vectors, "token", "inner")
+    joined = counts.join(broadcast_if_small(vectors, MAX_VECTOR_ROWS), "token", "inner")
     agg = joined.groupBy("business_id").agg(
         F.sum("n").alias("n_tokens"), *slot_sums("vector", dim, weight=F.col("n")))
     return agg.select("business_id", F.col("n_tokens").cast("long").alias("n_tokens"),

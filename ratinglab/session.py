@@ -18,7 +18,11 @@ log = logging.getLogger("ratinglab")
 
 def local_session(cores: int = 8, app: str = "ratinglab", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A local session tuned for small inputs: AQE on, UI off, UTC timestamps."""
+    """A local session tuned for small inputs: AQE on, UI off, UTC timestamps.
+
+    Joins are broadcast only where the library checked the side's size, or where adaptive
+    execution measured it at run time; plan-time size estimates never decide a broadcast.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -26,6 +30,8 @@ def local_session(cores: int = 8, app: str = "ratinglab", shuffle_partitions: in
         .config("spark.default.parallelism", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

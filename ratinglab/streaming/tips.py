@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratinglab.operators.businesses import region_business_ids
-from ratinglab.operators.tips import tip_nouns
+from ratinglab.operators.joins import broadcast_if_small
+from ratinglab.operators.tips import MAX_ID_SET_ROWS, tip_nouns
 from ratinglab.schemas import TIP_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,7 +65,7 @@ def start_noun_counts(spark: SparkSession, source_dir: str, businesses: DataFram
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running (term, n) counts of the nouns of ``state``'s tips."""
     use_rocksdb_state(spark)
-    ids = region_business_ids(businesses, state)
+    ids = broadcast_if_small(region_business_ids(businesses, state), MAX_ID_SET_ROWS)
     region = tip_stream(spark, source_dir, max_files_per_trigger).join(ids, "business_id", "left_semi")
     deduped = region.dropDuplicates(["tip_id"])
     nouns = tip_nouns(deduped.select("tip_id", "text"), lexicon)
