@@ -68,7 +68,7 @@ def tagged_words(tips: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ("
     ws = tips.where(F.col("text").isNotNull()).select(
         *keep, F.posexplode(words("text")).alias("pos", "word"))
     lex = broadcast_if_small(lexicon.select(F.col("word").alias("_lex_word"), F.col("tag").alias("_lex_tag")),
-                             MAX_LEXICON_ROWS)
+                             MAX_LEXICON_ROWS, materialize=False)
     joined = ws.join(lex, F.lower(ws["word"]) == lex["_lex_word"], "left")
     return joined.select(*keep, "pos", "word", word_tag("word", "_lex_tag").alias("tag"))
 
