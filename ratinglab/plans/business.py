@@ -224,6 +224,29 @@ def feature_export(spark: SparkSession, tables_dir: str, state: str = DEFAULT_ST
     return f_id.join(l_id, "business_id").select("business_id", "features_line", "label_line")
 
 
+def attribute_rating_lift(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """Per attribute key and encoded value in the region: how many rated listings have it, their
+    mean stars, the mean stars of the rated listings without it, and the difference (lift).
+
+    A listing counts once per (key, value) however often the entry repeats. The two region
+    totals reach the driver; everything else is one distributed aggregation.
+    """
+    eligible = biz.eligible_businesses(read_businesses(spark, tables_dir), state).where(F.col("stars").isNotNull())
+    totals = eligible.agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s")).first()
+    n_all, s_all = int(totals["n"]), float(totals["s"] or 0.0)
+    entries = attrs.attribute_entries(eligible, keep=("business_id", "stars"))
+    per_listing = entries.where(F.col("value").isNotNull()).select(
+        "business_id", "stars", F.col("row_key").alias("key"), "value").distinct()
+    grouped = per_listing.groupBy("key", "value").agg(
+        F.count(F.lit(1)).alias("n_with"), F.sum("stars").alias("_s"))
+    n_without = F.lit(n_all) - F.col("n_with")
+    mean_with = F.col("_s") / F.col("n_with")
+    mean_without = F.when(n_without > 0, (F.lit(s_all) - F.col("_s")) / n_without)
+    return grouped.select("key", "value", F.col("n_with").cast("long").alias("n_with"),
+                          mean_with.alias("mean_with"), mean_without.alias("mean_without"),
+                          (mean_with - mean_without).alias("lift"))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 ELIGIBLE_PA_SQL = """
@@ -386,3 +409,21 @@ ELIGIBLE_ALL_SQL = ELIGIBLE_PA_SQL.replace("state = 'PA' AND ", "")
 
 ALL_STATES_FEATURES_FIXED_SQL = "WITH " + ELIGIBLE_ALL_SQL + ENTRIES_SQL + HASHED_CATEGORY_VECTORS_SQL + """done AS (SELECT 1)
 SELECT f.business_id, e.state, f.label, f.features FROM fixed_rows f JOIN eligible e USING (business_id)"""
+
+ATTRIBUTE_RATING_LIFT_SQL = "WITH " + ELIGIBLE_PA_SQL + """
+rated AS (SELECT * FROM eligible WHERE stars IS NOT NULL),
+totals AS (SELECT count(*) AS n, sum(stars) AS s FROM rated),
+listing_values AS (
+  SELECT DISTINCT business_id, stars, split_part(entry, ': ', 1) AS key,
+         CASE WHEN contains(entry, 'True') THEN 1
+              WHEN contains(entry, 'False') OR contains(entry, 'none') THEN 0
+              WHEN contains(entry, 'RestaurantsPriceRange') THEN
+                   CASE WHEN regexp_matches(right(entry, 1), '^[0-9]$') THEN CAST(right(entry, 1) AS INTEGER) END
+              ELSE 1 END AS value
+  FROM (SELECT business_id, stars, unnest(attributes) AS entry FROM rated) WHERE entry IS NOT NULL),
+grouped AS (SELECT key, value, count(*) AS n_with, sum(stars) AS s FROM listing_values
+            WHERE value IS NOT NULL GROUP BY key, value)
+SELECT g.key, g.value, g.n_with, g.s / g.n_with AS mean_with,
+       CASE WHEN t.n - g.n_with > 0 THEN (t.s - g.s) / (t.n - g.n_with) END AS mean_without,
+       g.s / g.n_with - CASE WHEN t.n - g.n_with > 0 THEN (t.s - g.s) / (t.n - g.n_with) END AS lift
+FROM grouped g, totals t"""

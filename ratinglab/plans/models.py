@@ -173,6 +173,20 @@ def forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rf.node_table(f"{result.path}/model", spark)
 
 
+def forest_feature_importance(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
+                              seed: int = SEED) -> DataFrame:
+    """Importance of every feature slot in the forest of ``forest_regression``, named by what the
+    slot encodes (a category-embedding dimension or an attribute key), ranked."""
+    result = forest_regression_job(spark, tables_dir, state, seed)
+    model = RandomForestRegressionModel.load(f"{result.path}/model")
+    layout = attrs.FeatureLayout.load(spark, f"{result.path}/features/layout")
+    names = [f"category_{j}" for j in range(feats.CATEGORY_DIM)] + [f"attribute:{k}" for k in layout.keys]
+    weights = model.featureImportances.toArray().tolist()
+    order = sorted(range(len(weights)), key=lambda i: (-weights[i], i))
+    rows = [(i, names[i], float(weights[i]), rank + 1) for rank, i in enumerate(order)]
+    return spark.createDataFrame(rows, "slot int, feature string, importance double, rank int")
+
+
 def forest_indexed_regression(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                               seed: int = SEED, max_categories: int = 40) -> DataFrame:
     """The forest on features whose low-cardinality slots are indexed as categories; the

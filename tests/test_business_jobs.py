@@ -22,6 +22,7 @@ CASES = [
     (B.index_categorical, B.INDEX_CATEGORICAL_SQL),
     (B.train_test_split, B.TRAIN_TEST_SPLIT_SQL),
     (B.holdout_split, B.HOLDOUT_SPLIT_SQL),
+    (B.attribute_rating_lift, B.ATTRIBUTE_RATING_LIFT_SQL),
 ]
 
 

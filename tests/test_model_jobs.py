@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from ratinglab.plans import business as B
 from ratinglab.plans import models as M
@@ -97,3 +98,12 @@ def test_strategy_ranking_is_a_ranking(spark, sf_dir):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     preds = [r["predicted_stars"] for r in rows]
     assert preds == sorted(preds, reverse=True)
+
+
+def test_forest_feature_importance_names_every_slot(spark, sf_dir):
+    rows = M.forest_feature_importance(spark, sf_dir).orderBy("rank").collect()
+    slots = M.business_features_job(spark, sf_dir).report["slots"]
+    assert len(rows) == 20 + slots
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert rows[0]["importance"] >= rows[-1]["importance"]
+    assert {r["feature"] for r in rows if r["slot"] < 20} == {f"category_{j}" for j in range(20)}
