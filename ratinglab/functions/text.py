@@ -22,7 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_SEPARATOR = " "
-WORD_SEPARATOR_REGEX = "[ \t\r\n]+"
+WORD_SEPARATOR_CLASS = "[ \t\r\n]"
+WORD_SEPARATOR_REGEX = WORD_SEPARATOR_CLASS + "+"
 NOUN_TAG = "NN"
 
 # Suffix rules of the tagger, tested in this order after the lexicon, letter and case rules.

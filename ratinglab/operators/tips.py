@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.text import NOUN_TAG, space_tokens, word_tag, words
+from ratinglab.functions.text import NOUN_TAG, WORD_SEPARATOR_CLASS, space_tokens, word_tag, words
 from ratinglab.functions.vectors import array_from_slots, hashed_word_vector, slot_sums
 from ratinglab.operators.businesses import region_business_ids
 from ratinglab.operators.joins import broadcast_if_small
@@ -67,12 +67,30 @@ def tagged_words(tips: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ("
     """
     ws = tips.where(F.col("text").isNotNull()).select(
         *keep, F.posexplode(words("text")).alias("pos", "word"))
-    lex = broadcast_if_small(lexicon.select(F.col("word").alias("_lex_word"), F.col("tag").alias("_lex_tag")),
-                             MAX_LEXICON_ROWS, materialize=False)
+    lex = _lexicon_side(lexicon)
     joined = ws.join(lex, F.lower(ws["word"]) == lex["_lex_word"], "left")
     return joined.select(*keep, "pos", "word", word_tag("word", "_lex_tag").alias("tag"))
 
 
+def _lexicon_side(lexicon: DataFrame) -> DataFrame:
+    return broadcast_if_small(lexicon.select(F.col("word").alias("_lex_word"), F.col("tag").alias("_lex_tag")),
+                              MAX_LEXICON_ROWS, materialize=False)
+
+
+def noun_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Tokens that equal a noun of their own corpus, found without building the vocabulary.
+
+    Tagging looks at one word at a time, so a single-space token equals some word tagged NN in
+    the same tips exactly when the token holds no whitespace (it is then itself one of those
+    words) and is tagged NN. The vocabulary filter is therefore a per-token predicate: one pass
+    over the tips, no vocabulary join and no second de-duplication.
+    """
+    lex = _lexicon_side(lexicon)
+    joined = tokens.join(lex, F.lower(tokens["token"]) == lex["_lex_word"], "left")
+    is_noun = ~F.col("token").rlike(WORD_SEPARATOR_CLASS) & (word_tag("token", "_lex_tag") == NOUN_TAG)
+    return joined.where(is_noun).drop("_lex_word", "_lex_tag")
+
+
 def tip_nouns(tips: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ("tip_id",)) -> DataFrame:
     """Words tagged exactly NN: keep columns, pos, word."""
     tagged = tagged_words(tips, lexicon, keep)

@@ -15,7 +15,7 @@ from ratinglab.operators import tips as tp
 from ratinglab.operators.businesses import DEFAULT_STATE
 from ratinglab.plans import business as bplans
 from ratinglab.plans.common import JobResult, report
-from ratinglab.session import new_output_path
+from ratinglab.session import new_output_path, shared_dir
 from ratinglab.sources import sinks
 from ratinglab.sources.tables import businesses as read_businesses
 from ratinglab.sources.tables import pos_lexicon as read_lexicon
@@ -42,9 +42,23 @@ def region_vocabulary(spark: SparkSession, tables_dir: str, state: str = DEFAULT
 
 
 def region_vocabulary_tokens(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """Region tip tokens equal to a noun of the region's tips (one pass, see ``noun_tokens``)."""
     tips = region_tip_rows(spark, tables_dir, state).select("tip_id", "business_id", "text")
     tokens = tp.tip_tokens(tips, keep=("tip_id", "business_id"))
-    return tp.vocabulary_tokens(tokens, region_vocabulary(spark, tables_dir, state))
+    return tp.noun_tokens(tokens, read_lexicon(spark, tables_dir))
+
+
+def vectors_of_counts(counts: DataFrame, dim: int) -> DataFrame:
+    """Mean fixed hashed vectors from stored (business_id, token, n) counts: the vectors are
+    computed once per distinct token and joined back."""
+    terms = counts.select(F.col("token").alias("term")).distinct()
+    return tp.mean_token_vectors(counts, tp.hashed_vectors(terms, dim), dim)
+
+
+def stored_counts(tokens: DataFrame) -> DataFrame:
+    """(business_id, token, n) computed once and checkpointed, since two branches read it."""
+    shared_dir(tokens.sparkSession)
+    return tp.token_counts(tokens).checkpoint(eager=True)
 
 
 def all_nouns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,10 +68,8 @@ def all_nouns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_tip_vectors_fixed(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Per region business with a vocabulary token: mean fixed hashed 30-slot vector."""
-    tips = region_tip_rows(spark, tables_dir, state).select("tip_id", "business_id", "text")
-    counts = tp.token_counts(tp.tip_tokens(tips, keep=("tip_id", "business_id")))
-    vectors = tp.hashed_vectors(region_vocabulary(spark, tables_dir, state), feats.TIP_DIM)
-    return tp.mean_token_vectors(counts, vectors, feats.TIP_DIM)
+    counts = stored_counts(region_vocabulary_tokens(spark, tables_dir, state))
+    return vectors_of_counts(counts, feats.TIP_DIM)
 
 
 # ---------------------------------------------------------------- jobs
@@ -152,10 +164,8 @@ def tip_vectors_fixed(spark: SparkSession, tables_dir: str, state: str = DEFAULT
 def tip_vectors_all_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every business with a corpus-noun token: token count and mean fixed hashed vector."""
     tips = tp.distinct_tips(read_tips(spark, tables_dir).select("tip_id", "business_id", "text"))
-    counts = tp.token_counts(tp.tip_tokens(tips, keep=("tip_id", "business_id")))
-    vocabulary = tp.noun_counts(all_nouns(spark, tables_dir))
-    vectors = tp.hashed_vectors(vocabulary, feats.TIP_DIM)
-    return tp.mean_token_vectors(counts, vectors, feats.TIP_DIM)
+    tokens = tp.noun_tokens(tp.tip_tokens(tips, keep=("tip_id", "business_id")), read_lexicon(spark, tables_dir))
+    return vectors_of_counts(stored_counts(tokens), feats.TIP_DIM)
 
 
 def combined_features_fixed(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
