@@ -8,6 +8,7 @@ learned embedding wherever every value must be checkable.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,3 +63,8 @@ def array_from_slots(dim: int, divisor: Column | None = None, prefix: str = "_s"
     if divisor is not None:
         cols = [c / divisor for c in cols]
     return F.array(*cols)
+
+
+def densify(vector: Column | str) -> Column:
+    """A dense ML vector with the same values as a sparse or dense one."""
+    return array_to_vector(vector_to_array(_c(vector)))

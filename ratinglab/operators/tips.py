@@ -18,7 +18,7 @@ from ratinglab.functions.text import NOUN_TAG, WORD_SEPARATOR_CLASS, space_token
 from ratinglab.functions.vectors import array_from_slots, hashed_word_vector, slot_sums
 from ratinglab.operators.businesses import region_business_ids
 from ratinglab.operators.joins import broadcast_if_small
-from ratinglab.operators.ranking import global_rank
+from ratinglab.operators.ranking import global_rank, top_ranked
 
 MAX_LEXICON_ROWS = 1_000_000
 MAX_ID_SET_ROWS = 2_000_000
@@ -97,15 +97,24 @@ def tip_nouns(tips: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ("tip
     return tagged.where(F.col("tag") == NOUN_TAG).select(*keep, "pos", "word")
 
 
-def noun_counts(nouns: DataFrame) -> DataFrame:
-    """(term, n): occurrences of each noun, repeats within a tip counted."""
-    return nouns.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
+def filter_terms(df: DataFrame, col: str = "term") -> DataFrame:
+    """Drop null and blank vocabulary terms."""
+    return df.where(F.col(col).isNotNull() & (F.trim(F.col(col)) != ""))
 
 
-def ranked_counts(counts: DataFrame) -> DataFrame:
-    """Add rank by n descending, then term by code point, without a single-task window."""
-    ranked = global_rank(counts, [F.col("n").desc(), F.col("term").asc()])
-    return ranked.select("term", "n", "rank")
+def noun_counts(nouns: DataFrame) -> DataFrame:
+    """(term, n): occurrences of each noun, repeats within a tip counted; never a blank term."""
+    counts = nouns.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
+    return filter_terms(counts)
+
+
+def ranked_counts(counts: DataFrame, k: int | None = None) -> DataFrame:
+    """Add rank by n descending, then term by code point, without a single-task window.
+    With ``k``, only the top ``k`` terms are kept (a top-k, so only k rows meet in one task)."""
+    order = [F.col("n").desc(), F.col("term").asc()]
+    if k is not None:
+        return top_ranked(counts, order, k).select("term", "n", F.col("rank").cast("int").alias("rank"))
+    return global_rank(counts, order).select("term", "n", "rank")
 
 
 def vocabulary_tokens(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -41,3 +41,10 @@ def csv_line(id_col: str, values) -> F.Column:
     """``id,v1,v2,...`` with no spaces: the id followed by each value as exact text."""
     v = F.col(values) if isinstance(values, str) else values
     return F.concat_ws(",", F.col(id_col), F.array_join(F.transform(v, number_text), ","))
+
+
+def export_column(df, id_col: str, value_col: str, path: str) -> str:
+    """One ``id,value`` line per row for a single numeric column (labels or predictions),
+    written in parallel; the id keeps every line attributable without relying on order."""
+    lines = df.select(F.concat_ws(",", F.col(id_col).cast("string"), number_text(value_col)).alias("line"))
+    return sink_lines(lines, "line", path)

@@ -31,3 +31,10 @@ def matrix_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def pos_lexicon(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pos_lexicon")
+
+
+def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read any Parquet dataset, such as a saved feature table; the files describe the schema
+    unless one is given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)

@@ -154,3 +154,35 @@ def test_stream_ingest_survives_restart_and_drops_redeliveries(spark, scratch):
     assert sorted(r["tip_id"] for r in got) == list(range(1, 31))
     assert sorted(map(tuple, got)) == sorted(base)
     assert os.path.isdir(ckpt)
+
+
+def test_export_column_and_densify(spark, scratch):
+    from pyspark.ml.linalg import SparseVector
+
+    from ratinglab.functions.vectors import densify
+    from ratinglab.sources.sinks import export_column
+    from ratinglab.sources.tables import scan_parquet
+    df = spark.createDataFrame([(1, 0.1), (2, 1e-4)], "example_id long, prediction double")
+    export_column(df, "example_id", "prediction", f"{scratch}/pred")
+    assert sorted(r[0] for r in spark.read.text(f"{scratch}/pred").collect()) == ["1,0.1", "2,1.0E-4"]
+    df.write.parquet(f"{scratch}/pq")
+    assert scan_parquet(spark, f"{scratch}/pq").count() == 2
+    v = spark.createDataFrame([(SparseVector(3, {1: 2.0}),)], ["v"]).select(densify("v").alias("d")).first()["d"]
+    assert list(v.toArray()) == [0.0, 2.0, 0.0]
+
+
+def test_ranked_counts_top_k_matches_full_rank(spark):
+    counts = spark.createDataFrame([(f"w{i}", i % 7) for i in range(1, 60)], "term string, n long")
+    full = {r["term"]: r["rank"] for r in tp.ranked_counts(counts).collect()}
+    top = {r["term"]: r["rank"] for r in tp.ranked_counts(counts, k=5).collect()}
+    assert top == {t: r for t, r in full.items() if r <= 5}
+
+
+def test_rmse_agrees_with_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from ratinglab.plans.network import rmse
+    df = spark.createDataFrame([(1.0, 1.5), (2.0, 1.0), (3.5, 4.0), (5.0, 4.25)], "label double, prediction double")
+    ours = rmse(df).first()["rmse"]
+    theirs = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction").evaluate(df)
+    assert ours == pytest.approx(theirs, rel=1e-12)
