@@ -105,11 +105,16 @@ def tip_nouns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def noun_vocabulary(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
-                    nouns_path: str | None = None) -> DataFrame:
-    """Ranked noun counts of the region's tips; also writes the region's noun lines as text."""
-    nouns = region_nouns(spark, tables_dir, state)
-    sinks.sink_lines(noun_lines(nouns), "line", nouns_path or new_output_path(spark, "region_nouns"))
-    return tp.ranked_counts(tp.noun_counts(nouns))
+                    nouns_path: str | None = None, k: int | None = None) -> DataFrame:
+    """Ranked noun counts of the region's tips; also writes the region's noun lines as text.
+
+    The lines are written first; the counts are then read back from them (nouns hold no spaces,
+    so splitting a line gives its nouns), so the tips are de-duplicated and tagged only once.
+    """
+    path = nouns_path or new_output_path(spark, "region_nouns")
+    sinks.sink_lines(noun_lines(region_nouns(spark, tables_dir, state)), "line", path)
+    words = spark.read.text(path).select(F.explode(F.split("value", " ", -1)).alias("word"))
+    return tp.ranked_counts(tp.noun_counts(words), k)
 
 
 def noun_lines(nouns: DataFrame) -> DataFrame:
