@@ -107,3 +107,61 @@ def test_forest_feature_importance_names_every_slot(spark, sf_dir):
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert rows[0]["importance"] >= rows[-1]["importance"]
     assert {r["feature"] for r in rows if r["slot"] < 20} == {f"category_{j}" for j in range(20)}
+
+
+def test_forest_node_table_reproduces_predictions(spark, sf_dir):
+    from ratinglab.operators import forest as rf
+    result = M.forest_regression_job(spark, sf_dir)
+    nodes = rf.node_table(f"{result.path}/model", spark).collect()
+    trees = {}
+    for n in nodes:
+        trees.setdefault(n["tree"], {})[n["node"]] = n
+    features = {r["business_id"]: r["features"] for r in
+                spark.read.parquet(f"{result.path}/features/rows").collect()}
+
+    def walk(tree, x):
+        node = tree[0]
+        while not node["is_leaf"]:
+            go_left = x[node["feature"]] <= node["threshold"]
+            node = tree[node["left_child"] if go_left else node["right_child"]]
+        return node["prediction"]
+
+    for row in result.rows.collect():
+        x = features[row["business_id"]]
+        assert np.mean([walk(t, x) for t in trees.values()]) == pytest.approx(row["prediction"], rel=1e-9)
+
+
+def test_forest_indexed_regression_beats_the_mean(spark, sf_dir):
+    rows = M.forest_indexed_regression(spark, sf_dir).collect()
+    labels = np.array([r["label"] for r in rows])
+    preds = np.array([r["prediction"] for r in rows])
+    assert np.sqrt(np.mean((preds - labels) ** 2)) < np.std(labels)
+
+
+def test_network_regression_held_out(spark):
+    # at sf0.01 (about 370 train and 8 test rows) the fixed 200-epoch schedule overfits; the
+    # held-out law is checked where the data supports it
+    from ratinglab.plans import network as N
+    from tests.conftest import data_root
+    sf_dir = f"{data_root()}/sf0.1"
+    result = N.mlp_regression_job(spark, sf_dir)
+    rows = result.rows.collect()
+    test = N.split_rows(N.examples(spark, sf_dir), "test").collect()
+    assert sorted(r["example_id"] for r in rows) == sorted(r["example_id"] for r in test)
+    labels = np.array([r["label"] for r in rows])
+    preds = np.array([r["prediction"] for r in rows])
+    assert np.isfinite(preds).all()
+    assert result.report["rmse"] < np.std(labels)
+    assert result.report["last_loss"] < result.report["first_loss"]
+
+
+def test_feature_export_parses_back_to_the_rows(spark, sf_dir):
+    lines = B.feature_export(spark, sf_dir).collect()
+    rows = {r["business_id"]: r for r in B.business_features_fixed(spark, sf_dir).collect()}
+    assert len(lines) == len(rows)
+    for line in lines:
+        fields = line["features_line"].split(",")
+        label_id, label = line["label_line"].split(",")
+        assert fields[0] == label_id == line["business_id"]
+        assert [float(v) for v in fields[1:]] == rows[fields[0]]["features"]
+        assert float(label) == rows[fields[0]]["label"]
