@@ -16,6 +16,7 @@ from ratinglab.sources.json_lines import scan_json, sink_json
 from ratinglab.sources.matrix import MalformedLinesError, pair_features_labels, scan_matrix
 from ratinglab.streaming.tips import start_tip_ingest
 
+# made-up attribute entries covering each encoding rule
 ENCODINGS = [
     ("BikeParking: True", 1), ("BikeParking: False", 0), ("Alcohol: none", 0), ("Alcohol: full_bar", 1),
     ("WiFi: no", 1), ("Caters: false", 1), ("Ambience: {casual: True, romantic: False}", 1),
@@ -66,6 +67,7 @@ def _lines(spark, rows):
 
 def test_scan_matrix_rules(spark):
     widths = {"features_train": 3, "labels_train": 1}
+    # made-up CSV lines, some deliberately malformed
     rows = [("features_train", 10, "1,2,3"), ("features_train", 20, "1,2"), ("features_train", 25, " \t\r"),
             ("features_train", 30, "1,2,3,4"), ("features_train", 40, "1,x,3"), ("features_train", 50, "1, 2, 3"),
             ("features_train", 60, "1.0E-4,-0.5,+2"), ("features_train", 70, "1..0,2,3"), ("features_train", 80, ",2,3"),
@@ -90,6 +92,7 @@ def test_scan_matrix_rules(spark):
 
 
 def test_feature_export_round_trip(spark, scratch):
+    # made-up feature values chosen to stress exact number text
     values = [0.1, -0.0123, 1.0e-4, 3.5, 1 / 3, 2.0 ** -40, 123456789.123]
     rows = spark.createDataFrame([("b1", 4.5, values), ("b2", 1.0, [0.0] * 7)],
                                  "business_id string, label double, features array<double>")
@@ -142,6 +145,7 @@ def test_splits_do_not_depend_on_partitioning(spark):
 
 
 def test_stream_ingest_survives_restart_and_drops_redeliveries(spark, scratch):
+    # made-up tips; some arrive again later as exact copies
     base = [(i, f"b{i % 3}", "u1", f"text {i}" if i % 4 else None, None, None, 0) for i in range(1, 31)]
     arrivals = base[:10] + [base[2]] + base[10:20] + [base[2], base[15]] + base[20:] + [base[29]]
     chunks = [arrivals[0:9], arrivals[9:17], arrivals[17:25], arrivals[25:]]
