@@ -11,12 +11,11 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratinglab.operators import network as net
 from ratinglab.operators import sampling
 from ratinglab.plans.common import JobResult, report
-from ratinglab.session import new_output_path
+from ratinglab.session import new_output_path, shared_dir
 from ratinglab.sources import matrix, sinks
 from ratinglab.sources.tables import matrix_lines as read_matrix_lines
 
@@ -47,6 +46,12 @@ def examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrix.pair_features_labels(parsed_lines(spark, tables_dir))
 
 
+def stored_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The paired examples, parsed once and checkpointed for jobs that read them twice."""
+    shared_dir(spark)
+    return examples(spark, tables_dir).checkpoint(eager=True)
+
+
 def split_rows(pairs: DataFrame, split: str) -> DataFrame:
     return pairs.where(F.col("split") == split).select("example_id", "features", "label")
 
@@ -68,10 +73,13 @@ def rmse(predictions: DataFrame) -> DataFrame:
 
 def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS,
                   checkpoint_path: str | None = None, resume: net.NetworkState | None = None,
-                  seed: int = net.SEED, shards: int | None = None) -> net.NetworkState:
+                  seed: int = net.SEED, shards: int | None = None,
+                  pairs: DataFrame | None = None) -> net.NetworkState:
     """Train on the train split. With ``checkpoint_path`` the state is saved after every epoch
-    under ``<path>/epoch=<e>``, so a stopped run can resume from its last saved epoch."""
-    batches = batched_train_rows(split_rows(examples(spark, tables_dir), "train"), shards).persist()
+    under ``<path>/epoch=<e>``, so a stopped run can resume from its last saved epoch.
+    ``pairs`` may pass examples that are already parsed."""
+    pairs = pairs if pairs is not None else examples(spark, tables_dir)
+    batches = batched_train_rows(split_rows(pairs, "train"), shards).persist()
     on_round = None
     sync_every = None
     if checkpoint_path is not None:
@@ -79,6 +87,8 @@ def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS
 
         def on_round(state):
             state.save(spark, f"{checkpoint_path}/epoch={state.epoch}")
+            spark.createDataFrame([(state.epoch,)], "epoch int").coalesce(1) \
+                .write.mode("append").parquet(f"{checkpoint_path}/progress")
     try:
         regressor = net.NetworkRegressor(epochs=epochs, seed=seed, sync_every=sync_every,
                                          initial_state=resume, on_round=on_round)
@@ -88,13 +98,13 @@ def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS
 
 
 def latest_checkpoint(spark: SparkSession, checkpoint_path: str) -> net.NetworkState:
-    """The state saved for the highest epoch below ``checkpoint_path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(checkpoint_path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hadoop_path)
-              if s.getPath().getName().startswith("epoch=")]
-    return net.NetworkState.load(spark, f"{checkpoint_path}/epoch={max(epochs)}")
+    """The state saved for the highest completed epoch below ``checkpoint_path``.
+
+    An epoch is recorded in ``<path>/progress`` only after its state is fully written, so a run
+    stopped mid-save resumes from the previous epoch.
+    """
+    last = spark.read.parquet(f"{checkpoint_path}/progress").agg(F.max("epoch")).first()[0]
+    return net.NetworkState.load(spark, f"{checkpoint_path}/epoch={last}")
 
 
 # ---------------------------------------------------------------- jobs
@@ -158,9 +168,10 @@ def mlp_resume_training(spark: SparkSession, tables_dir: str, epochs: int = RESU
     """Train ``stop_after`` epochs with per-epoch checkpoints, stop, then a fresh run loads the
     last checkpoint and finishes the remaining epochs; returns the final parameters."""
     path = checkpoint_path or new_output_path(spark, "network_checkpoints")
-    train_network(spark, tables_dir, stop_after, checkpoint_path=path)
+    pairs = stored_examples(spark, tables_dir)
+    train_network(spark, tables_dir, stop_after, checkpoint_path=path, pairs=pairs)
     resumed = latest_checkpoint(spark, path)
-    final = train_network(spark, tables_dir, epochs, checkpoint_path=path, resume=resumed)
+    final = train_network(spark, tables_dir, epochs, checkpoint_path=path, resume=resumed, pairs=pairs)
     return final.params_frame(spark)
 
 
@@ -169,9 +180,10 @@ def mlp_regression_job(spark: SparkSession, tables_dir: str, epochs: int = net.E
     """Train the network, save weights and optimiser state, score the test examples (never
     shuffled, ids kept), write the predictions, and report per-epoch loss and test RMSE."""
     path = out_path or new_output_path(spark, "network_regression")
-    state = train_network(spark, tables_dir, epochs)
+    pairs = stored_examples(spark, tables_dir)
+    state = train_network(spark, tables_dir, epochs, pairs=pairs)
     state.save(spark, f"{path}/model")
-    test = split_rows(examples(spark, tables_dir), "test")
+    test = split_rows(pairs, "test")
     predictions = net.predict(state, test).select("example_id", "label", "prediction")
     sinks.sink_parquet(predictions, f"{path}/predictions")
     written = spark.read.parquet(f"{path}/predictions")
