@@ -7,6 +7,8 @@ bootstrap samples, one third of the features per split, variance impurity, fixed
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
@@ -33,8 +35,21 @@ def regressor(features_col: str = VECTOR_COL, seed: int = SEED, max_bins: int =
         featureSubsetStrategy="onethird", impurity="variance", seed=seed)
 
 
+ROWS_PER_TRAIN_PARTITION = 50_000
+
+
+def canonical_order(train: DataFrame, key: str = "business_id") -> DataFrame:
+    """Training rows in a fixed layout: range-partitioned and sorted by the key, with a partition
+    count derived from the row count. Bootstrap samples depend on partition index and row order,
+    so this makes the forest a function of the data and the seed alone, not of upstream plans or
+    session settings."""
+    n = train.count()
+    parts = max(1, math.ceil(n / ROWS_PER_TRAIN_PARTITION))
+    return train.repartitionByRange(parts, key).sortWithinPartitions(key)
+
+
 def fit_forest(train: DataFrame, seed: int = SEED) -> RandomForestRegressionModel:
-    return regressor(seed=seed).fit(with_vector(train))
+    return regressor(seed=seed).fit(with_vector(canonical_order(train)))
 
 
 def predict_forest(model, rows: DataFrame, keep: tuple[str, ...] = ("business_id", "label")) -> DataFrame:
@@ -44,7 +59,7 @@ def predict_forest(model, rows: DataFrame, keep: tuple[str, ...] = ("business_id
 def fit_indexed_forest(train: DataFrame, max_categories: int = 40, seed: int = SEED) -> PipelineModel:
     """Indexer fitted on the train rows (unseen values get one extra index) chained with the
     forest; bins are raised so every categorical slot fits."""
-    staged = with_vector(train)
+    staged = with_vector(canonical_order(train))
     indexer = VectorIndexer(inputCol=VECTOR_COL, outputCol=INDEXED_COL, maxCategories=max_categories,
                             handleInvalid="keep").fit(staged)
     widest = max((len(m) for m in indexer.categoryMaps.values()), default=0)

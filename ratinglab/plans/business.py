@@ -27,10 +27,11 @@ BUSINESS_GROUP = ["business_id", "stars", "categories"]
 # ---------------------------------------------------------------- building blocks
 
 def region_attribute_arrays(businesses: DataFrame, state: str | None = DEFAULT_STATE,
-                            layout: attrs.FeatureLayout | None = None):
+                            layout: attrs.FeatureLayout | None = None, eligible: DataFrame | None = None):
     """Per eligible business with at least one matched entry: id, stars, categories and
-    ``attr_values`` (array<bigint>, one sum per layout slot). Returns (rows, layout)."""
-    eligible = biz.eligible_businesses(businesses, state)
+    ``attr_values`` (array<bigint>, one sum per layout slot). Returns (rows, layout).
+    ``eligible`` may pass the region's eligible businesses when they are already computed."""
+    eligible = eligible if eligible is not None else biz.eligible_businesses(businesses, state)
     entries = attrs.attribute_entries(eligible, keep=tuple(BUSINESS_GROUP))
     layout = layout if layout is not None else attrs.feature_layout(entries)
     arrays = attrs.slot_arrays(attrs.with_slots(entries, layout), layout, BUSINESS_GROUP)

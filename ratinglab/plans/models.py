@@ -28,7 +28,7 @@ from ratinglab.operators.ranking import global_rank
 from ratinglab.plans import business as bplans
 from ratinglab.plans import tips as tplans
 from ratinglab.plans.common import JobResult, report
-from ratinglab.session import new_output_path
+from ratinglab.session import new_output_path, shared_dir
 from ratinglab.sources import sinks
 from ratinglab.sources.tables import businesses as read_businesses
 
@@ -45,9 +45,10 @@ def learned_feature_rows(businesses: DataFrame, state: str | None = DEFAULT_STAT
     The embedding is trained on the category lists of every eligible business, including those
     later dropped for missing stars or attributes, so all of the region's vocabulary is known.
     """
-    eligible = biz.eligible_businesses(businesses, state)
+    shared_dir(businesses.sparkSession)
+    eligible = biz.eligible_businesses(businesses, state).checkpoint(eager=True)
     model = emb.fit_embeddings(eligible, "categories", feats.CATEGORY_DIM, ["business_id"], seed)
-    arrays, layout = bplans.region_attribute_arrays(businesses, state)
+    arrays, layout = bplans.region_attribute_arrays(businesses, state, eligible=eligible)
     labelled = emb.embed_lists(model, arrays.where(F.col("stars").isNotNull()), "categories", "_category_vector")
     rows = labelled.select("business_id", F.col("stars").alias("label"),
                            feats.assemble(F.col("_category_vector"), feats.as_doubles("attr_values")).alias("features"))

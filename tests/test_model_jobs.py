@@ -165,3 +165,9 @@ def test_feature_export_parses_back_to_the_rows(spark, sf_dir):
         assert fields[0] == label_id == line["business_id"]
         assert [float(v) for v in fields[1:]] == rows[fields[0]]["features"]
         assert float(label) == rows[fields[0]]["label"]
+
+
+def test_forest_regression_is_reproducible(spark, sf_dir):
+    first = {r["business_id"]: r["prediction"] for r in M.forest_regression(spark, sf_dir).collect()}
+    second = {r["business_id"]: r["prediction"] for r in M.forest_regression(spark, sf_dir).collect()}
+    assert first == second
