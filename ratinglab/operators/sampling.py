@@ -21,9 +21,16 @@ def hash_of(id_col: str) -> F.Column:
     return seeded_hash(F.col(id_col).cast("string"))
 
 
-def train_test_split(rows: DataFrame, id_col: str = "business_id",
-                     train_weight: float = DEFAULT_TRAIN_WEIGHT) -> DataFrame:
-    """Add ``part``: 'train' when h(id) < train_weight * 2^32, else 'test'."""
+def train_test_split(rows: DataFrame, id_col: str | None = "business_id",
+                     train_weight: float = DEFAULT_TRAIN_WEIGHT, seed: int = 12345) -> DataFrame:
+    """Add ``part``: 'train' when h(id) < train_weight * 2^32, else 'test'.
+
+    Rows without an id column (``id_col=None``) fall back to Spark's seeded ``randomSplit``,
+    which is reproducible only for the same partitioning.
+    """
+    if id_col is None:
+        train, test = rows.randomSplit([train_weight, 1.0 - train_weight], seed)
+        return train.withColumn("part", F.lit("train")).unionByName(test.withColumn("part", F.lit("test")))
     threshold = train_weight * HASH_RANGE
     return rows.withColumn("part", F.when(hash_of(id_col) < F.lit(threshold), "train").otherwise("test"))
 

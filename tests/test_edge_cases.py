@@ -190,3 +190,10 @@ def test_rmse_agrees_with_evaluator(spark):
     ours = rmse(df).first()["rmse"]
     theirs = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction").evaluate(df)
     assert ours == pytest.approx(theirs, rel=1e-12)
+
+
+def test_split_without_id_is_disjoint_and_complete(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(300)], "x double")
+    parts = train_test_split(df, id_col=None).collect()
+    assert sorted(r["x"] for r in parts) == [float(i) for i in range(300)]
+    assert {r["part"] for r in parts} == {"train", "test"}
