@@ -2,7 +2,8 @@
 
 Sentences are sorted by a key before fitting so that a rerun with the same seed sees the same
 sentence order. MLlib trains each partition separately and averages; the partition count grows
-with the number of sentences (one partition below ``SENTENCES_PER_PARTITION``). The vocabulary
+with the number of sentences (one partition below ``SENTENCES_PER_PARTITION``), up to
+``MAX_PARTITIONS``, since every partition sends a full model copy to be averaged. The vocabulary
 and its vectors are model-sized and live on the driver, as in any MLlib Word2Vec model.
 """
 
@@ -19,6 +20,7 @@ SEED = 12345
 MIN_COUNT = 0
 MAX_SENTENCE_LENGTH = 1000
 SENTENCES_PER_PARTITION = 1_000_000
+MAX_PARTITIONS = 256
 
 
 def _words(col: str) -> F.Column:
@@ -30,7 +32,7 @@ def fit_embeddings(sentences: DataFrame, words_col: str, size: int, order_cols:
     """Fit Word2Vec on ``sentences[words_col]`` (array<string>), in ``order_cols`` order."""
     ordered = sentences.select(*order_cols, _words(words_col).alias("_words")).orderBy(*order_cols)
     if num_partitions is None:
-        num_partitions = max(1, math.ceil(ordered.count() / SENTENCES_PER_PARTITION))
+        num_partitions = min(MAX_PARTITIONS, max(1, math.ceil(ordered.count() / SENTENCES_PER_PARTITION)))
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="_words", outputCol="_vector",
                    numPartitions=num_partitions, maxSentenceLength=MAX_SENTENCE_LENGTH)
     return w2v.fit(ordered)
