@@ -4,7 +4,7 @@
   with built-in functions, so predictions run in the JVM inside whole-stage code generation.
 * **Full-batch gradient** is one aggregation: every parameter's gradient is a ``sum`` over rows,
   so Spark adds partial sums map-side and only 611 numbers reach the driver.
-* **Minibatch training** runs local SGD per shard (NumPy inside ``applyInPandas``) and averages
+* **Minibatch training** runs local SGD per shard (NumPy inside ``mapInPandas``) and averages
   weights and velocities across shards, weighted by row count, after every synchronisation round
   (local SGD with model averaging). The shard count is chosen so that one shard fits in a task's
   memory; with one shard the schedule is the plain sequential one: every epoch visits the
@@ -218,7 +218,8 @@ def momentum_step(state: NetworkState, grad: np.ndarray, lr: float = LEARNING_RA
 # ---------------------------------------------------------------- minibatch training per shard
 
 def _shard_trainer(flat, velocity, n_in, n_h, epochs, lr, momentum, iterations, eval_incoming):
-    """A function for applyInPandas: train one shard for ``epochs`` epochs from the given state.
+    """A mapInPandas function: train each shard of a partition for ``epochs`` epochs from the
+    given state.
 
     Parameters and velocities are views into two flat vectors, updated in place; every batch's
     inputs are made contiguous once, so an update is a handful of small BLAS calls.
@@ -278,7 +279,16 @@ def _shard_trainer(flat, velocity, n_in, n_h, epochs, lr, momentum, iterations,
                              "incoming_loss": [incoming], "loss_sums": [losses],
                              "params": [w.tolist()], "velocity": [v.tolist()]})
 
-    return train
+    def train_partition(batches):
+        """mapInPandas function: a partition holds one shard (or a few); train each."""
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        for _, shard_rows in rows.groupby("shard", sort=True):
+            yield train(shard_rows)
+
+    return train_partition
 
 
 SHARD_RESULT_SCHEMA = T.StructType([
@@ -301,15 +311,17 @@ def train(batches: DataFrame, state: NetworkState, epochs: int, lr: float = LEAR
     """Train from ``state`` for ``epochs`` more epochs over minibatched rows.
 
     ``batches`` has shard, batch, batch_pos, features and label. Each synchronisation round is
-    one Spark job; shards are hash-partitioned once and cached, so rounds do not re-shuffle.
+    one Spark job; shards are range-partitioned once and cached, so rounds do not re-shuffle.
     ``on_round(state)`` is called after each round (for checkpoints). The per-epoch loss is exact
     (weights at the end of the epoch, over all rows) with one shard, or when rounds are one epoch.
     """
     shards = batches.select("shard").distinct().count()
     if sync_every is None:
         sync_every = epochs if shards == 1 else 1
+    # one range partition per shard, cached once; rounds read it with mapInPandas, which needs no
+    # particular distribution, so no round shuffles the training rows again
     data = batches.select("shard", "batch", "batch_pos", "features", "label") \
-        .repartition(max(shards, 1), "shard").persist()
+        .repartitionByRange(max(shards, 1), "shard").persist()
     n_total = 0
     try:
         done = 0
@@ -318,7 +330,7 @@ def train(batches: DataFrame, state: NetworkState, epochs: int, lr: float = LEAR
             pending = len(state.losses) < state.epoch
             trainer = _shard_trainer(state.flat(), state.velocity, state.n_in, state.n_hidden, step, lr,
                                      momentum, iterations, eval_incoming=pending)
-            results = data.groupBy("shard").applyInPandas(trainer, SHARD_RESULT_SCHEMA).collect()
+            results = data.mapInPandas(trainer, SHARD_RESULT_SCHEMA).collect()
             results = sorted((r for r in results if r["n"] > 0), key=lambda r: r["shard"])
             n_total = sum(r["n"] for r in results)
             losses = list(state.losses)
@@ -337,7 +349,7 @@ def train(batches: DataFrame, state: NetworkState, epochs: int, lr: float = LEAR
         if len(state.losses) < state.epoch:
             trainer = _shard_trainer(state.flat(), state.velocity, state.n_in, state.n_hidden, 0, lr,
                                      momentum, iterations, eval_incoming=True)
-            results = data.groupBy("shard").applyInPandas(trainer, SHARD_RESULT_SCHEMA).collect()
+            results = data.mapInPandas(trainer, SHARD_RESULT_SCHEMA).collect()
             n_total = sum(r["n"] for r in results)
             state.losses.append(sum(r["incoming_loss"] for r in results) / n_total)
     finally:
