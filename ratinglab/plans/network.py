@@ -10,6 +10,7 @@ import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ratinglab.operators import network as net
@@ -21,6 +22,7 @@ from ratinglab.sources.tables import matrix_lines as read_matrix_lines
 
 RESUME_EPOCHS = 4
 RESUME_STOP_AFTER = 2
+CHECKPOINT_EVERY = 50
 
 
 def fixed_network(n_in: int = net.N_INPUTS, n_hidden: int = net.N_HIDDEN) -> net.NetworkState:
@@ -74,16 +76,16 @@ def rmse(predictions: DataFrame) -> DataFrame:
 def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS,
                   checkpoint_path: str | None = None, resume: net.NetworkState | None = None,
                   seed: int = net.SEED, shards: int | None = None,
-                  pairs: DataFrame | None = None) -> net.NetworkState:
-    """Train on the train split. With ``checkpoint_path`` the state is saved after every epoch
-    under ``<path>/epoch=<e>``, so a stopped run can resume from its last saved epoch.
-    ``pairs`` may pass examples that are already parsed."""
+                  pairs: DataFrame | None = None, checkpoint_every: int = 1) -> net.NetworkState:
+    """Train on the train split. With ``checkpoint_path`` the state is saved every
+    ``checkpoint_every`` epochs under ``<path>/epoch=<e>``, so a stopped run can resume from its
+    last saved epoch. ``pairs`` may pass examples that are already parsed."""
     pairs = pairs if pairs is not None else examples(spark, tables_dir)
     batches = batched_train_rows(split_rows(pairs, "train"), shards).persist()
     on_round = None
     sync_every = None
     if checkpoint_path is not None:
-        sync_every = 1
+        sync_every = checkpoint_every
 
         def on_round(state):
             state.save(spark, f"{checkpoint_path}/epoch={state.epoch}")
@@ -97,6 +99,14 @@ def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS
         batches.unpersist()
 
 
+def saved_progress(spark: SparkSession, checkpoint_path: str) -> net.NetworkState | None:
+    """The latest saved state below ``checkpoint_path``, or None when nothing was saved yet."""
+    try:
+        return latest_checkpoint(spark, checkpoint_path)
+    except AnalysisException:
+        return None
+
+
 def latest_checkpoint(spark: SparkSession, checkpoint_path: str) -> net.NetworkState:
     """The state saved for the highest completed epoch below ``checkpoint_path``.
 
@@ -176,12 +186,19 @@ def mlp_resume_training(spark: SparkSession, tables_dir: str, epochs: int = RESU
 
 
 def mlp_regression_job(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS,
-                       out_path: str | None = None) -> JobResult:
+                       out_path: str | None = None, checkpoint_every: int = CHECKPOINT_EVERY) -> JobResult:
     """Train the network, save weights and optimiser state, score the test examples (never
-    shuffled, ids kept), write the predictions, and report per-epoch loss and test RMSE."""
+    shuffled, ids kept), write the predictions, and report per-epoch loss and test RMSE.
+
+    Progress is saved every ``checkpoint_every`` epochs below ``<out_path>/checkpoints``; running
+    the job again on the same ``out_path`` resumes from the last saved epoch. With one shard the
+    result equals an uninterrupted run exactly."""
     path = out_path or new_output_path(spark, "network_regression")
     pairs = stored_examples(spark, tables_dir)
-    state = train_network(spark, tables_dir, epochs, pairs=pairs)
+    checkpoints = f"{path}/checkpoints"
+    state = train_network(spark, tables_dir, epochs, checkpoint_path=checkpoints,
+                          resume=saved_progress(spark, checkpoints), pairs=pairs,
+                          checkpoint_every=checkpoint_every)
     state.save(spark, f"{path}/model")
     test = split_rows(pairs, "test")
     predictions = net.predict(state, test).select("example_id", "label", "prediction")

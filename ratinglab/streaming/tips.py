@@ -43,11 +43,22 @@ def tip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
+def deduplicated(stream: DataFrame, arrival_delay: str | None = None) -> DataFrame:
+    """One row per tip_id. By default every seen id stays in state, which is exact however late
+    a copy arrives. ``arrival_delay`` (for example ``"2 days"``) bounds the state instead, using
+    ``ingested_at`` as event time; it is exact only when a tip's copies arrive within that delay
+    of each other and no new tip arrives later than the delay behind the newest one."""
+    if arrival_delay is None:
+        return stream.dropDuplicates(["tip_id"])
+    return stream.withWatermark("ingested_at", arrival_delay).dropDuplicatesWithinWatermark(["tip_id"])
+
+
 def start_tip_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                     arrival_delay: str | None = None) -> StreamingQuery:
     """Append every new tip once to the Parquet table at ``table_path``."""
     use_rocksdb_state(spark)
-    deduped = tip_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["tip_id"])
+    deduped = deduplicated(tip_stream(spark, source_dir, max_files_per_trigger), arrival_delay)
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -62,12 +73,13 @@ def _snapshot_writer(counts_path: str):
 
 def start_noun_counts(spark: SparkSession, source_dir: str, businesses: DataFrame, lexicon: DataFrame,
                       counts_path: str, checkpoint_path: str, state: str = "PA",
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      arrival_delay: str | None = None) -> StreamingQuery:
     """Running (term, n) counts of the nouns of ``state``'s tips."""
     use_rocksdb_state(spark)
     ids = broadcast_if_small(region_business_ids(businesses, state), MAX_ID_SET_ROWS)
     region = tip_stream(spark, source_dir, max_files_per_trigger).join(ids, "business_id", "left_semi")
-    deduped = region.dropDuplicates(["tip_id"])
+    deduped = deduplicated(region, arrival_delay)
     nouns = tip_nouns(deduped.select("tip_id", "text"), lexicon)
     counts = nouns.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(counts_path))

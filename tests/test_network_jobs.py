@@ -86,3 +86,13 @@ def test_several_shards_still_learn(spark, sf_dir):
     _, y = _numpy_examples(spark, sf_dir)
     assert len(state.losses) == 20
     assert state.losses[-1] < state.losses[0] and state.losses[-1] < np.var(y)
+
+
+def test_regression_job_resumes_from_its_checkpoints(spark, sf_dir, scratch):
+    first = P.mlp_regression_job(spark, sf_dir, epochs=6, out_path=f"{scratch}/a", checkpoint_every=3)
+    stopped = P.train_network(spark, sf_dir, 3, checkpoint_path=f"{scratch}/b/checkpoints", checkpoint_every=3)
+    assert stopped.epoch == 3
+    resumed = P.mlp_regression_job(spark, sf_dir, epochs=6, out_path=f"{scratch}/b", checkpoint_every=3)
+    a = {r["example_id"]: r["prediction"] for r in first.rows.collect()}
+    b = {r["example_id"]: r["prediction"] for r in resumed.rows.collect()}
+    assert a == b

@@ -25,3 +25,18 @@ def test_noun_counts_stream_equals_batch_counts(spark, scratch):
         tp.region_tips(spark.createDataFrame(tips, TIP_SCHEMA), businesses, "PA"), lexicon))
     expected = {r["term"]: r["n"] for r in batch.collect()}
     assert got == expected == {"pizza": 1, "and": 1, "crust": 4, "Wait": 1, "sauce": 1}
+
+
+def test_bounded_state_dedup_drops_late_copies(spark, scratch):
+    import datetime as dt
+
+    from ratinglab.streaming.tips import start_tip_ingest
+    t0 = dt.datetime(2019, 1, 1)
+    # made-up tips arriving an hour apart; copies of tips 2 and 5 arrive again later
+    tips = [(i, "b1", "u", f"tip {i}", t0, t0 + dt.timedelta(hours=i), 0) for i in range(1, 9)]
+    table, ckpt, landing = f"{scratch}/table", f"{scratch}/ckpt", f"{scratch}/landing"
+    for part in (tips[:4], tips[4:] + [tips[1]], [tips[4]]):
+        spark.createDataFrame(part, TIP_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_tip_ingest(spark, landing, table, ckpt, arrival_delay="1 hour").awaitTermination()
+    ids = sorted(r["tip_id"] for r in spark.read.schema(TIP_SCHEMA).parquet(table).collect())
+    assert ids == list(range(1, 9))
