@@ -36,11 +36,6 @@ def region_nouns(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STAT
     return tp.tip_nouns(tips, read_lexicon(spark, tables_dir), keep=("tip_id", "business_id"))
 
 
-def region_vocabulary(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """(term, n) of the region's nouns, unranked."""
-    return tp.noun_counts(region_nouns(spark, tables_dir, state))
-
-
 def region_vocabulary_tokens(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Region tip tokens equal to a noun of the region's tips (one pass, see ``noun_tokens``)."""
     tips = region_tip_rows(spark, tables_dir, state).select("tip_id", "business_id", "text")
