@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.vectors import zeros
+from ratinglab.session import shared_dir
 
 CATEGORY_DIM = 20
 TIP_DIM = 30
@@ -47,7 +48,10 @@ def categorical_slots(rows: DataFrame, features_col: str = "features",
     distributed aggregation; only slots that stay small are ranked, so each rank window holds at
     most ``max_categories`` rows.
     """
-    pairs = rows.select(F.posexplode(features_col).alias("slot", "value")).distinct()
+    shared_dir(rows.sparkSession)
+    # stored once: the count per slot and the semi-join both read it, instead of recomputing the
+    # feature rows for each branch
+    pairs = rows.select(F.posexplode(features_col).alias("slot", "value")).distinct().checkpoint(eager=True)
     small = pairs.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max_categories)
     chosen = pairs.join(small.select("slot"), "slot", "left_semi")
     order = Window.partitionBy("slot").orderBy(F.when(F.col("value") == 0.0, 0).otherwise(1), "value")
