@@ -22,7 +22,7 @@ from ratinglab.sources.tables import matrix_lines as read_matrix_lines
 
 RESUME_EPOCHS = 4
 RESUME_STOP_AFTER = 2
-CHECKPOINT_EVERY = 50
+CHECKPOINT_EVERY = 100
 
 
 def fixed_network(n_in: int = net.N_INPUTS, n_hidden: int = net.N_HIDDEN) -> net.NetworkState:
@@ -76,10 +76,12 @@ def rmse(predictions: DataFrame) -> DataFrame:
 def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS,
                   checkpoint_path: str | None = None, resume: net.NetworkState | None = None,
                   seed: int = net.SEED, shards: int | None = None,
-                  pairs: DataFrame | None = None, checkpoint_every: int = 1) -> net.NetworkState:
+                  pairs: DataFrame | None = None, checkpoint_every: int = 1,
+                  checkpoint_last: bool = True) -> net.NetworkState:
     """Train on the train split. With ``checkpoint_path`` the state is saved every
     ``checkpoint_every`` epochs under ``<path>/epoch=<e>``, so a stopped run can resume from its
-    last saved epoch. ``pairs`` may pass examples that are already parsed."""
+    last saved epoch; ``checkpoint_last=False`` skips the save after the final epoch when the
+    caller saves the model itself. ``pairs`` may pass examples that are already parsed."""
     pairs = pairs if pairs is not None else examples(spark, tables_dir)
     batches = batched_train_rows(split_rows(pairs, "train"), shards).persist()
     on_round = None
@@ -88,9 +90,8 @@ def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS
         sync_every = checkpoint_every
 
         def on_round(state):
-            state.save(spark, f"{checkpoint_path}/epoch={state.epoch}")
-            spark.createDataFrame([(state.epoch,)], "epoch int").coalesce(1) \
-                .write.mode("append").parquet(f"{checkpoint_path}/progress")
+            if checkpoint_last or state.epoch < epochs:
+                state.save(spark, f"{checkpoint_path}/epoch={state.epoch}")
     try:
         regressor = net.NetworkRegressor(epochs=epochs, seed=seed, sync_every=sync_every,
                                          initial_state=resume, on_round=on_round)
@@ -110,10 +111,11 @@ def saved_progress(spark: SparkSession, checkpoint_path: str) -> net.NetworkStat
 def latest_checkpoint(spark: SparkSession, checkpoint_path: str) -> net.NetworkState:
     """The state saved for the highest completed epoch below ``checkpoint_path``.
 
-    An epoch is recorded in ``<path>/progress`` only after its state is fully written, so a run
-    stopped mid-save resumes from the previous epoch.
+    A state's progress record (``meta``) is written after its parameters, so only complete
+    saves are seen and a run stopped mid-save resumes from the previous epoch.
     """
-    last = spark.read.parquet(f"{checkpoint_path}/progress").agg(F.max("epoch")).first()[0]
+    metas = spark.read.text(f"{checkpoint_path}/epoch=*/meta")
+    last = metas.select(F.get_json_object("value", "$.epoch").cast("int").alias("epoch")).agg(F.max("epoch")).first()[0]
     return net.NetworkState.load(spark, f"{checkpoint_path}/epoch={last}")
 
 
@@ -198,7 +200,7 @@ def mlp_regression_job(spark: SparkSession, tables_dir: str, epochs: int = net.E
     checkpoints = f"{path}/checkpoints"
     state = train_network(spark, tables_dir, epochs, checkpoint_path=checkpoints,
                           resume=saved_progress(spark, checkpoints), pairs=pairs,
-                          checkpoint_every=checkpoint_every)
+                          checkpoint_every=checkpoint_every, checkpoint_last=False)
     state.save(spark, f"{path}/model")
     test = split_rows(pairs, "test")
     predictions = net.predict(state, test).select("example_id", "label", "prediction")
