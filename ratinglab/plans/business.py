@@ -248,6 +248,21 @@ def attribute_rating_lift(spark: SparkSession, tables_dir: str, state: str = DEF
                           (mean_with - mean_without).alias("lift"))
 
 
+def state_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state as written (null is its own group): listings, rated listings, their mean stars,
+    and the share of listings with both a category and an attribute list - the figures for
+    choosing a training region and target regions. One aggregation, summed map-side."""
+    distinct = biz.distinct_businesses(read_businesses(spark, tables_dir).select(
+        "business_id", "state", "stars", "categories", "attributes"))
+    complete = F.when(biz.complete_filter(), F.lit(1.0)).otherwise(F.lit(0.0))
+    return distinct.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count("stars").alias("n_rated"),
+        F.avg("stars").alias("mean_stars"),
+        F.avg(complete).alias("share_complete"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 ELIGIBLE_PA_SQL = """
@@ -428,3 +443,9 @@ SELECT g.key, g.value, g.n_with, g.s / g.n_with AS mean_with,
        CASE WHEN t.n - g.n_with > 0 THEN (t.s - g.s) / (t.n - g.n_with) END AS mean_without,
        g.s / g.n_with - CASE WHEN t.n - g.n_with > 0 THEN (t.s - g.s) / (t.n - g.n_with) END AS lift
 FROM grouped g, totals t"""
+
+STATE_RATING_SUMMARY_SQL = """
+SELECT state, count(*) AS n_listings, count(stars) AS n_rated, avg(stars) AS mean_stars,
+       avg(CASE WHEN categories IS NOT NULL AND attributes IS NOT NULL THEN 1.0 ELSE 0.0 END) AS share_complete
+FROM (SELECT DISTINCT ON (business_id) * FROM businesses)
+GROUP BY state"""

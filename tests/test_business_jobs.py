@@ -23,6 +23,7 @@ CASES = [
     (B.train_test_split, B.TRAIN_TEST_SPLIT_SQL),
     (B.holdout_split, B.HOLDOUT_SPLIT_SQL),
     (B.attribute_rating_lift, B.ATTRIBUTE_RATING_LIFT_SQL),
+    (B.state_rating_summary, B.STATE_RATING_SUMMARY_SQL),
 ]
 
 
