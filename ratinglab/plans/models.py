@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,6 +190,22 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str, state: str =
     return spark.createDataFrame(rows, "slot int, feature string, importance double, rank int")
 
 
+def forest_cross_validation(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
+                            seed: int = SEED, folds: int = 5) -> DataFrame:
+    """Test RMSE of the forest over ``folds`` folds cut by the seeded id hash (fold = h(id) mod
+    folds): its mean and spread, a steadier error figure than one 30% split. Each fold's forest
+    is an ordinary distributed fit (MLlib ``CrossValidator`` with a fold column)."""
+    rows = business_features_job(spark, tables_dir, state, seed).rows
+    staged = rf.with_vector(rf.canonical_order(rows)).withColumn(
+        "fold", (sampling.hash_of("business_id") % folds).cast("int"))
+    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
+    cv = CrossValidator(estimator=rf.regressor(seed=seed), estimatorParamMaps=ParamGridBuilder().build(),
+                        evaluator=evaluator, numFolds=folds, foldCol="fold", seed=seed)
+    model = cv.fit(staged)
+    return spark.createDataFrame([(folds, float(model.avgMetrics[0]), float(model.stdMetrics[0]))],
+                                 "folds int, rmse_mean double, rmse_std double")
+
+
 def forest_indexed_regression(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                               seed: int = SEED, max_categories: int = 40) -> DataFrame:
     """The forest on features whose low-cardinality slots are indexed as categories; the

@@ -171,3 +171,14 @@ def test_forest_regression_is_reproducible(spark, sf_dir):
     first = {r["business_id"]: r["prediction"] for r in M.forest_regression(spark, sf_dir).collect()}
     second = {r["business_id"]: r["prediction"] for r in M.forest_regression(spark, sf_dir).collect()}
     assert first == second
+
+
+def test_forest_cross_validation_beats_the_mean_predictor(spark):
+    # checked at sf0.1: with ~170 rated listings at sf0.01 the fold errors scatter around the
+    # labels' deviation
+    from tests.conftest import data_root
+    sf_dir = f"{data_root()}/sf0.1"
+    row = M.forest_cross_validation(spark, sf_dir).first()
+    labels = [r["label"] for r in M.business_features(spark, sf_dir).collect()]
+    assert row["folds"] == 5 and row["rmse_std"] >= 0
+    assert row["rmse_mean"] < np.std(labels)
