@@ -197,3 +197,12 @@ def test_split_without_id_is_disjoint_and_complete(spark):
     parts = train_test_split(df, id_col=None).collect()
     assert sorted(r["x"] for r in parts) == [float(i) for i in range(300)]
     assert {r["part"] for r in parts} == {"train", "test"}
+
+
+def test_command_line_runner_writes_job_rows(spark, sf_dir, scratch):
+    from ratinglab.__main__ import main
+    from ratinglab.plans.tips import noun_counts_all
+    main(["tips.noun_counts_all", sf_dir, f"{scratch}/nouns", "--cores", "8"])
+    written = spark.read.parquet(f"{scratch}/nouns")
+    assert written.columns == ["term", "n", "rank"]
+    assert written.count() == noun_counts_all(spark, sf_dir).count()
