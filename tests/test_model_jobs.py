@@ -182,3 +182,15 @@ def test_forest_cross_validation_beats_the_mean_predictor(spark):
     labels = [r["label"] for r in M.business_features(spark, sf_dir).collect()]
     assert row["folds"] == 5 and row["rmse_std"] >= 0
     assert row["rmse_mean"] < np.std(labels)
+
+
+def test_category_part_is_the_mean_of_saved_word_vectors(spark, sf_dir):
+    result = M.business_features_job(spark, sf_dir)
+    vectors = {r["word"]: np.array(r["vector"]) for r in spark.read.parquet(f"{result.path}/embedding").collect()}
+    con = duck(sf_dir)
+    lists = dict(con.execute("SELECT DISTINCT ON (business_id) business_id, categories FROM businesses "
+                             "WHERE state = 'PA' AND categories IS NOT NULL AND attributes IS NOT NULL").fetchall())
+    for row in result.rows.collect():
+        words = lists[row["business_id"]]
+        expected = np.mean([vectors[w] for w in words], axis=0) if words else np.zeros(20)
+        assert np.allclose(row["features"][:20], expected, atol=1e-6)
