@@ -206,3 +206,14 @@ def test_command_line_runner_writes_job_rows(spark, sf_dir, scratch):
     written = spark.read.parquet(f"{scratch}/nouns")
     assert written.columns == ["term", "n", "rank"]
     assert written.count() == noun_counts_all(spark, sf_dir).count()
+
+
+def test_hash_split_and_holdout_ignore_partitioning(spark):
+    from ratinglab.operators.sampling import holdout_split
+    # made-up business ids
+    df = spark.createDataFrame([(f"id{i:05d}", float(i % 5)) for i in range(2000)], "business_id string, label double")
+    for split in (lambda d: train_test_split(d), lambda d: holdout_split(d, n_test=137)):
+        a = {r["business_id"]: r["part"] for r in split(df).collect()}
+        b = {r["business_id"]: r["part"] for r in split(df.repartition(9)).collect()}
+        assert a == b and len(a) == 2000
+    assert sum(1 for p in a.values() if p == "test") == 137
