@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, id
 
 
 def best_fit(lengths: np.ndarray, pieces: np.ndarray, room: dict[int, int], capacity: int) -> dict[int, int]:
-    """Put ``pieces``, longest first, each into the bin it leaves least room in, else into a new bin.
+    """Put ``pieces``, in their order, each into the bin it leaves least room in, else into a new bin.
 
     ``room`` has the free tokens of the open bins and is updated. Bins with equal room are kept together,
     and one integer with a bit for every room that occurs finds the tightest.
@@ -65,7 +65,7 @@ def best_fit(lengths: np.ndarray, pieces: np.ndarray, room: dict[int, int], capa
     for number, free in room.items():
         by_room.setdefault(free, []).append(number)
         open_rooms |= 1 << free
-    for piece in pieces[np.argsort(-lengths[pieces], kind="stable")].tolist():
+    for piece in pieces.tolist():
         length = int(lengths[piece])
         fitting = open_rooms >> length
         if fitting:
@@ -81,6 +81,10 @@ def best_fit(lengths: np.ndarray, pieces: np.ndarray, room: dict[int, int], capa
     return placed
 
 
+def longest_first(lengths: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    return pieces[np.argsort(-lengths[pieces], kind="stable")]
+
+
 def fitness(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int, float]:
     """Fewer bins are better; among equals, uneven filling, which leaves room together."""
     fill = np.bincount(bins, lengths)
@@ -101,18 +105,19 @@ def crossover(lengths: np.ndarray, one: np.ndarray, other: np.ndarray, capacity:
     settled = np.setdiff1d(np.arange(len(one)), displaced)
     taken = np.bincount(child[settled], lengths[settled])
     room = {int(b): int(capacity - taken[b]) for b in np.unique(child[settled])}
-    for piece, number in best_fit(lengths, displaced, room, capacity).items():
+    for piece, number in best_fit(lengths, longest_first(lengths, displaced), room, capacity).items():
         child[piece] = number
     return np.unique(child, return_inverse=True)[1]
 
 
 def first_solution(lengths: np.ndarray, capacity: int, rng: np.random.Generator | None) -> np.ndarray:
-    """Best fit of all pieces, after a random quarter of them if ``rng`` is given."""
-    bins, room, pieces = np.zeros(len(lengths), np.int64), {}, np.arange(len(lengths))
-    early = rng.random(len(lengths)) < 0.25 if rng else np.zeros(len(lengths), bool)
-    for group in (pieces[early], pieces[~early]):
-        for piece, number in best_fit(lengths, group, room, capacity).items():
-            bins[piece] = number
+    """Best fit of all pieces, longest first; with ``rng``, after some pieces in random order."""
+    pieces = np.arange(len(lengths))
+    early = rng.permutation(pieces)[:int(len(pieces) * rng.random() / 2)] if rng else pieces[:0]
+    order = np.concatenate([early, longest_first(lengths, np.setdiff1d(pieces, early))])
+    bins = np.zeros(len(lengths), np.int64)
+    for piece, number in best_fit(lengths, order, {}, capacity).items():
+        bins[piece] = number
     return bins
 
 

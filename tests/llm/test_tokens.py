@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from ratinglab.llm.byte_bpe import decode, encode
 from ratinglab.llm.jobs import BYTE_LEVEL_RANKS, FOLDING_TOKENIZER
-from ratinglab.llm.packing import evolve, fitness, pack_documents
+from ratinglab.llm.packing import evolve, first_solution, fitness, pack_documents
 from ratinglab.llm.token_shards import ShardLayout, permuted, read_shards, resume, write_shards
 from ratinglab.llm.tokens import byte_level_encoder, read_file, tokenizer_file
 
@@ -78,7 +78,8 @@ def test_packed_pieces_are_the_documents_without_gaps(docs):
 
 
 def test_evolution_improves_on_best_fit():
-    lengths = np.array([6, 6, 5, 5, 5, 4, 4, 4, 4, 3, 3, 3, 3, 3, 2] * 3)
-    best = evolve(lengths, [], 10, seed=1, generations=200)[0]
-    assert np.bincount(best, lengths).max() <= 10
-    assert -fitness(lengths, best, 10)[0] == 18
+    lengths = np.random.default_rng(3).integers(20, 100, 120)
+    assert -fitness(lengths, first_solution(lengths, 150, None), 150)[0] == 49
+    best = evolve(lengths, [], 150, seed=1, generations=200)[0]
+    assert np.bincount(best, lengths).max() <= 150
+    assert -fitness(lengths, best, 150)[0] == 48 == -(-lengths.sum() // 150)
