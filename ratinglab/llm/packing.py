@@ -24,6 +24,7 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 BLOCK_PIECES = 16_384
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 8, 4
+MOST_TASKS = 4096
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -93,12 +94,12 @@ def fitness(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int,
 
 def crossover(lengths: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: int,
               rng: np.random.Generator) -> np.ndarray:
-    """``one`` with about half of the well-filled bins of ``other`` in it."""
+    """``one`` with a random share of the well-filled bins of ``other`` in it, and some of its own emptied."""
     fill = np.bincount(other, lengths)
     used = fill[fill > 0]
-    injected = (fill >= np.median(used)) & (rng.random(len(fill)) < 0.5)
+    injected = (fill >= np.median(used)) & (rng.random(len(fill)) < rng.random())
     arriving = injected[other]
-    broken = np.zeros(one.max() + 1, bool)
+    broken = rng.random(one.max() + 1) < 0.5 * rng.random()
     broken[one[arriving]] = True
     displaced = np.flatnonzero(broken[one] & ~arriving)
     child = np.where(arriving, one.max() + 1 + other, one)
@@ -172,8 +173,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_
         return run
 
     evolved = "block long, island int, lengths array<long>, solutions array<binary>, bins long, filled double"
+    tasks = min(blocks * ISLANDS, MOST_TASKS)
     for number in range(EPOCHS):
-        state = state.repartition("block", "island").mapInArrow(epoch(number), evolved).checkpoint()
+        state = state.repartition(tasks, "block", "island").mapInArrow(epoch(number), evolved).checkpoint()
         if number < EPOCHS - 1:
             elite = state.select("block", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).cast("int").alias("island"),
                                  F.slice("solutions", 1, 1).alias("elite"))
