@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 LONE_SPACE = r" ([\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\z)"
 #: Words that the white-space-dropping tokenizer's normalizer and splitter leave as they are.
 PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+SLICE_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,6 +44,15 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``SLICE_BYTES``, which bounds what cutting them into words takes."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(SLICE_BYTES, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def spaced_words(texts: pa.Array) -> pa.Array:
     """Lists of each text's words with the space before them; joined, they are the text again.
 
@@ -89,9 +99,9 @@ class WordMemory:
     def __init__(self, encode: Callable[[str], list[int]], dtype: str) -> None:
         self.encode, self.dtype, self.known = encode, np.dtype(dtype), {}
 
-    def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts whose words are given, and where each text's ids begin and end."""
-        coded = words.flatten().dictionary_encode()
+    def encoded(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each word; equal words are encoded once."""
+        coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -101,11 +111,22 @@ class WordMemory:
                 found[i] = np.array(self.encode(distinct[i]), self.dtype).tobytes()
                 if len(distinct[i]) < 64:
                     self.known[distinct[i]] = found[i]
-        joined = pa.array(found, pa.large_binary()).take(coded.indices)
-        _, ends, data = joined.buffers()
-        at = np.frombuffer(ends, np.int64, len(joined) + 1) // self.dtype.itemsize if len(joined) else np.zeros(1, int)
+        return pa.array(found, pa.large_binary()).take(coded.indices)
+
+    def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts whose words are given, and where each text's ids begin and end."""
+        flat, at = flattened(self.encoded(words.flatten()), self.dtype)
         bounds = words.offsets.to_numpy()
-        return np.frombuffer(data or b"", self.dtype, at[-1]), at[bounds - bounds[0]]
+        return flat, at[bounds - bounds[0]]
+
+
+def flattened(items: pa.LargeBinaryArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all items together, and where each item's begin and end."""
+    if not len(items):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    _, offsets, data = items.buffers()
+    at = np.frombuffer(offsets, np.int64)[items.offset:items.offset + len(items) + 1] // dtype.itemsize
+    return np.frombuffer(data or b"", dtype)[at[0]:at[-1]], at - at[0]
 
 
 @lru_cache(maxsize=2)
