@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.tokens import folded_words, folding_memory, texts_of
+from ratinglab.llm.tokens import folded_words, folding_memory, slices, texts_of
 from ratinglab.session import shared_dir
 
 CAPACITY = 4096
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = folding_memory(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             flat, bounds = memory.ids(folded_words(texts_of(batch.column(1))))
             rows = []
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import BinaryIO
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm.tokens import byte_level_encoder, byte_level_memory, spaced_words, texts_of
+from ratinglab.llm.tokens import byte_level_encoder, byte_level_memory, flattened, slices, spaced_words, texts_of
 from ratinglab.session import shared_dir
 
 END_MARK = "SEQ-END\n"
@@ -78,7 +79,7 @@ def token_sequences(docs: DataFrame, ranks: bytes, layout: ShardLayout, id_col:
         memory = byte_level_memory(shared.value, layout.tokens.str)
         closing = np.array([layout.closing_id], layout.tokens).tobytes()
         step = layout.sequence_tokens * layout.tokens.itemsize
-        for batch in batches:
+        for batch in slices(batches):
             flat, bounds = memory.ids(spaced_words(texts_of(batch.column(1))))
             docs_of, pieces, ids = [], [], []
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1], bounds[1:], strict=True):
@@ -121,13 +122,13 @@ def write_shards(docs: DataFrame, path: str, ranks: bytes, key: int, layout: Sha
         def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = np.zeros(batch.num_rows, layout.record)
-                ids = batch.column("ids").to_pylist()
                 for name in ("slot", "doc_id", "piece"):
                     rows[name] = batch.column(name).to_numpy()
-                rows["n_tokens"] = [len(x) // layout.tokens.itemsize for x in ids]
-                rows["ids"] = layout.closing_id
-                for row, x in zip(rows["ids"], ids, strict=True):
-                    row[:len(x) // layout.tokens.itemsize] = np.frombuffer(x, layout.tokens)
+                flat, at = flattened(batch.column("ids").cast(pa.large_binary()), layout.tokens)
+                rows["n_tokens"] = np.diff(at)
+                filled = np.full((len(rows), layout.sequence_tokens), layout.closing_id, layout.tokens)
+                filled[np.arange(layout.sequence_tokens) < np.diff(at)[:, None]] = flat
+                rows["ids"] = filled
                 width = layout.record.itemsize
                 octets = rows.tobytes()
                 yield pa.record_batch([pa.array([octets[i:i + width - 8] for i in range(0, len(octets), width)],
@@ -147,12 +148,15 @@ def write_shards(docs: DataFrame, path: str, ranks: bytes, key: int, layout: Sha
 def read_shards(spark: SparkSession, path: str, layout: ShardLayout = ShardLayout()) -> DataFrame:
     """(slot, doc_id, piece, n_tokens, ids) of every record below ``path``."""
     def parsed(records: Iterator[bytes]) -> Iterator[tuple]:
-        for record in records:
-            row = np.frombuffer(record, layout.record)[0]
-            if row["end"] != END_MARK.encode():
+        width = layout.tokens.itemsize
+        while some := list(islice(records, 4096)):
+            rows = np.frombuffer(b"".join(some), layout.record)
+            if (rows["end"] != END_MARK.encode()).any():
                 raise ValueError(f"a record of {path} is torn, or was written with another layout")
-            n = int(row["n_tokens"])
-            yield int(row["slot"]), int(row["doc_id"]), int(row["piece"]), n, bytearray(row["ids"][:n].tobytes())
+            head = [rows[name].tolist() for name in ("slot", "doc_id", "piece", "n_tokens")]
+            begin = layout.record.fields["ids"][1]
+            for record, *numbers in zip(some, *head, strict=True):
+                yield *numbers, bytearray(record[begin:begin + numbers[-1] * width])
 
     rows = spark.sparkContext.binaryRecords(path, layout.record.itemsize).mapPartitions(parsed)
     return spark.createDataFrame(rows, "slot long, doc_id long, piece int, n_tokens int, ids binary", verifySchema=False)
