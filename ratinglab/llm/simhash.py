@@ -71,7 +71,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     chosen = list(combinations(range(8), matches))
     masks = [sum(0xFF << 8 * p for p in positions) for positions in chosen]
     signed = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in masks])
-    postings = fingerprints.select("id", "fingerprint", F.posexplode(
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a row makes many postings
+    postings = fingerprints.repartition(tasks).select("id", "fingerprint", F.posexplode(
         F.transform(signed, lambda m: F.col("fingerprint").bitwiseAND(m))).alias("positions", "octets"))
 
     def linked(cell: pa.Table) -> pa.Table:
