@@ -39,9 +39,9 @@ def read_file(path: str) -> bytes:
 
 
 def texts_of(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    """Texts as one large-string array, null as empty."""
+    """Texts as one large-string array, null as empty. Slices are copied: ``ascii_lower`` misreads them."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return pc.fill_null(column.cast(pa.large_string()), "")
+    return pc.fill_null(column.cast(pa.large_string()).take(pa.array(np.arange(len(column)))), "")
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

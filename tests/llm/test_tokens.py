@@ -3,9 +3,11 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ratinglab.llm import tokens
 from ratinglab.llm.byte_bpe import decode, encode
 from ratinglab.llm.jobs import BYTE_LEVEL_RANKS, FOLDING_TOKENIZER
 from ratinglab.llm.packing import evolve, first_solution, fitness, pack_documents
@@ -23,6 +25,25 @@ def docs(spark):
     return spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, ids int").repartition(3).checkpoint()
 
 
+def test_slices_of_texts_are_encoded_like_the_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 20_000)
+    texts = [f"{t or ''} É Word{i}, word." for i, t in enumerate(TEXTS * 20)]
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    definition, ranks = read_file(tokenizer_file(FOLDING_TOKENIZER)), read_file(tokenizer_file(BYTE_LEVEL_RANKS))
+    tokenizer = Tokenizer.from_str(definition.decode())
+    tokenizer.encode_special_tokens = True
+    whole = {"folded": [tokenizer.encode(t, add_special_tokens=False).ids for t in texts],
+             "bytes": [tokens.byte_level_encoder(ranks).encode_ordinary(t) for t in texts]}
+    made = {"folded": [], "bytes": []}
+    for part in tokens.slices([batch]):
+        given = tokens.texts_of(part.column(0))
+        for name, memory, words in (("folded", tokens.folding_memory(definition), tokens.folded_words(given)),
+                                    ("bytes", tokens.byte_level_memory(ranks, "<u2"), tokens.spaced_words(given))):
+            flat, at = memory.ids(words)
+            made[name] += [flat[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)]
+    assert made == whole
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text(docs):
     ranks = read_file(tokenizer_file(BYTE_LEVEL_RANKS))
     encoder = byte_level_encoder(ranks)
