@@ -10,7 +10,7 @@ Packages:
 * ``sources``   - table readers with explicit schemas, JSON lines, numeric CSV lines, sinks
 * ``functions`` - column expressions: seeded hash, attribute encoding, word tagging, vectors
 * ``operators`` - relational building blocks: businesses, attributes, tips, ranking, sampling,
-                  embeddings, forest, network, sketches
+                  embeddings, forest, network
 * ``plans``     - the end-to-end jobs, each a function of ``(spark, tables_dir)``
 * ``streaming`` - continuous tip ingestion and running noun counts
 """

@@ -7,10 +7,9 @@ dictionary key. The feature layout numbers the distinct matched keys in code-poi
 business's attribute features are, per slot, the sum of its matched entries' values (null counts
 0, absent keys give 0).
 
-The dictionary and layout are model-sized: they are collected to the driver (with a cap, so an
-unexpected explosion of keys fails loudly instead of producing a huge feature table) and shipped
-back as small broadcast tables. Per-business sums are a pivot over the known slots, which Spark
-runs as two hash aggregations that reuse the ``business_id`` partitioning of the de-duplication.
+The dictionary is numbered by a distributed sort. The layout is as long as every feature array, so it is
+kept on the driver and sent out with the plan. Per-business sums are two hash aggregations, by slot and
+then by business, that reuse the ``business_id`` partitioning of the de-duplication.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratinglab.functions.attributes import dict_key, encode_value, row_key
-
-DEFAULT_MAX_KEYS = 10_000
+from ratinglab.operators.joins import broadcast_if_small
+from ratinglab.operators.ranking import global_rank
 
 
 def attribute_entries(eligible: DataFrame, keep: tuple[str, ...] = ("business_id",)) -> DataFrame:
@@ -36,32 +35,20 @@ def attribute_entries(eligible: DataFrame, keep: tuple[str, ...] = ("business_id
             .withColumn("value", encode_value("entry")))
 
 
-def _collect_keys(keys: DataFrame, max_keys: int, what: str) -> list[str]:
-    rows = keys.orderBy("key").limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        raise ValueError(f"more than {max_keys} distinct attribute {what}; review them with "
-                         "attribute_key_profile and raise max_keys or filter the entries")
-    return [r["key"] for r in rows]
-
-
-def dictionary_keys(entries: DataFrame, max_keys: int = DEFAULT_MAX_KEYS) -> list[str]:
-    """Distinct dictionary keys in code-point order."""
-    return _collect_keys(entries.select(F.col("dict_key").alias("key")).distinct(), max_keys, "keys")
-
-
 def keys_frame(spark: SparkSession, keys: list[str], index_name: str) -> DataFrame:
     schema = T.StructType([T.StructField("key", T.StringType()), T.StructField(index_name, T.IntegerType())])
     return spark.createDataFrame([(k, i) for i, k in enumerate(keys)], schema)
 
 
-def attribute_dictionary(entries: DataFrame, max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
+def attribute_dictionary(entries: DataFrame) -> DataFrame:
     """(key, idx): each distinct dictionary key and its 0-based position in code-point order."""
-    return keys_frame(entries.sparkSession, dictionary_keys(entries, max_keys), "idx")
+    keys = entries.select(F.col("dict_key").alias("key")).distinct()
+    return global_rank(keys, [F.col("key")]).select("key", (F.col("rank") - 1).alias("idx"))
 
 
 def indexed_entries(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Entries whose row key equals a dictionary key, with that key's index."""
-    d = F.broadcast(dictionary)
+    d = broadcast_if_small(dictionary)
     joined = entries.join(d, entries["row_key"] == d["key"], "inner")
     return joined.select(entries["business_id"], entries["pos"], entries["row_key"].alias("key"),
                          d["idx"], entries["value"])
@@ -94,7 +81,7 @@ class FeatureLayout:
         return cls(tuple(json.loads(payload)["keys"]))
 
 
-def feature_layout(entries: DataFrame, max_keys: int = DEFAULT_MAX_KEYS) -> FeatureLayout:
+def feature_layout(entries: DataFrame) -> FeatureLayout:
     """Distinct row keys that are also dictionary keys, in code-point order.
 
     One job: the distinct row keys are semi-joined with the distinct dictionary keys.
@@ -102,7 +89,7 @@ def feature_layout(entries: DataFrame, max_keys: int = DEFAULT_MAX_KEYS) -> Feat
     dict_keys = entries.select(F.col("dict_key").alias("key")).distinct()
     row_keys = entries.select(F.col("row_key").alias("key")).distinct()
     matched = row_keys.join(dict_keys, "key", "left_semi")
-    return FeatureLayout(tuple(_collect_keys(matched, max_keys, "slots")))
+    return FeatureLayout(tuple(r["key"] for r in matched.orderBy("key").collect()))
 
 
 def with_slots(entries: DataFrame, layout: FeatureLayout, how: str = "inner") -> DataFrame:
@@ -118,12 +105,12 @@ def slot_arrays(slotted: DataFrame, layout: FeatureLayout, group_cols: list[str]
 
     Entries with a null slot (unmatched, kept by a left join) still give their group a row.
     """
-    summed = F.sum(F.coalesce(F.col("value"), F.lit(0)).cast("long"))
-    if layout.size == 0:
-        return slotted.groupBy(*group_cols).agg(F.array().cast("array<bigint>").alias(name))
-    pivoted = slotted.groupBy(*group_cols).pivot("slot", list(range(layout.size))).agg(summed)
-    values = F.array(*[F.coalesce(F.col(f"`{i}`"), F.lit(0).cast("long")) for i in range(layout.size)])
-    return pivoted.select(*group_cols, values.alias(name))
+    zero = F.lit(0).cast("long")
+    sums = slotted.groupBy(*group_cols, "slot").agg(F.sum(F.coalesce(F.col("value"), F.lit(0)).cast("long")).alias("_sum"))
+    by_slot = F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "_sum"))))
+    slots = F.sequence(F.lit(0), F.lit(layout.size - 1)) if layout.size else F.array().cast("array<int>")
+    return sums.groupBy(*group_cols).agg(by_slot.alias("_sums")).select(
+        *group_cols, F.transform(slots, lambda slot: F.coalesce(F.col("_sums")[slot], zero)).alias(name))
 
 
 def long_slot_values(arrays: DataFrame, layout: FeatureLayout, keep: list[str],

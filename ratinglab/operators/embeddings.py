@@ -1,16 +1,15 @@
 """Learned word embeddings (MLlib Word2Vec) for category lists and tip nouns.
 
 Sentences are sorted by a key before fitting so that a rerun with the same seed sees the same
-sentence order. MLlib trains each partition separately and averages; the partition count grows
-with the number of sentences (one partition below ``SENTENCES_PER_PARTITION``), up to
-``MAX_PARTITIONS``, since every partition sends a full model copy to be averaged. The vocabulary
+sentence order. MLlib trains each partition separately and averages, so the partition count is part
+of the model: it is a parameter with one default for every amount of data. With one partition reruns
+agree exactly; with more, training is spread over tasks, but MLlib deals and adds up in the order in
+which results arrive, so reruns differ slightly. The vocabulary
 and its vectors are model-sized and live on the driver, as in any MLlib Word2Vec model.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -19,8 +18,7 @@ from pyspark.sql import functions as F
 SEED = 12345
 MIN_COUNT = 0
 MAX_SENTENCE_LENGTH = 1000
-SENTENCES_PER_PARTITION = 1_000_000
-MAX_PARTITIONS = 256
+PARTITIONS = 1
 
 
 def _words(col: str) -> F.Column:
@@ -28,11 +26,9 @@ def _words(col: str) -> F.Column:
 
 
 def fit_embeddings(sentences: DataFrame, words_col: str, size: int, order_cols: list[str],
-                   seed: int = SEED, min_count: int = MIN_COUNT, num_partitions: int | None = None) -> Word2VecModel:
+                   seed: int = SEED, min_count: int = MIN_COUNT, num_partitions: int = PARTITIONS) -> Word2VecModel:
     """Fit Word2Vec on ``sentences[words_col]`` (array<string>), in ``order_cols`` order."""
     ordered = sentences.select(*order_cols, _words(words_col).alias("_words")).orderBy(*order_cols)
-    if num_partitions is None:
-        num_partitions = min(MAX_PARTITIONS, max(1, math.ceil(ordered.count() / SENTENCES_PER_PARTITION)))
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="_words", outputCol="_vector",
                    numPartitions=num_partitions, maxSentenceLength=MAX_SENTENCE_LENGTH)
     return w2v.fit(ordered)

@@ -7,8 +7,6 @@ bootstrap samples, one third of the features per split, variance impurity, fixed
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +14,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.operators.ranking import position_within
+
 SEED = 12345
 NUM_TREES = 20
 MAX_DEPTH = 5
@@ -39,13 +39,16 @@ ROWS_PER_TRAIN_PARTITION = 50_000
 
 
 def canonical_order(train: DataFrame, key: str = "business_id") -> DataFrame:
-    """Training rows in a fixed layout: range-partitioned and sorted by the key, with a partition
-    count derived from the row count. Bootstrap samples depend on partition index and row order,
-    so this makes the forest a function of the data and the seed alone, not of upstream plans or
-    session settings."""
-    n = train.count()
-    parts = max(1, math.ceil(n / ROWS_PER_TRAIN_PARTITION))
-    return train.repartitionByRange(parts, key).sortWithinPartitions(key)
+    """Training rows in a fixed layout: each run of ``ROWS_PER_TRAIN_PARTITION`` rows in key order is a
+    partition.
+
+    Bootstrap samples depend on partition index and row order, so this makes the forest a function of
+    the data and the seed alone, not of upstream plans or session settings. Rows are placed by their
+    exact rank; range partitioning would draw its boundaries from a new sample in every run."""
+    ranked = position_within(train, [], [F.col(key)], "_rank")
+    place = F.floor((F.col("_rank") - 1) / ROWS_PER_TRAIN_PARTITION).cast("int")
+    partitions = -(-ranked.count() // ROWS_PER_TRAIN_PARTITION) or 1
+    return ranked.repartitionById(partitions, place).sortWithinPartitions("_rank").drop("_rank")
 
 
 def fit_forest(train: DataFrame, seed: int = SEED) -> RandomForestRegressionModel:

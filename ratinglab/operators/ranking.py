@@ -36,13 +36,11 @@ def _tagged(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
             .withColumn(_LOCAL, F.col(_MID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
 
 
-def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str,
-                    max_groups: int = 100_000) -> DataFrame:
+def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str) -> DataFrame:
     """Add ``name``: the 1-based position of each row inside its group in the given order.
 
-    ``group_cols`` may be empty for one global order. The number of groups must be small (files,
-    shards); it is checked against ``max_groups`` because the offset table holds one row per
-    partition and group.
+    ``group_cols`` may be empty for one global order. Groups are few (files, shards): the
+    offset table holds one row per partition and one more per group.
     """
     spark = df.sparkSession
     groups = [F.col(g) for g in group_cols]
@@ -50,8 +48,6 @@ def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     stats = (tagged.groupBy(_PID, *group_cols)
              .agg(F.min(_LOCAL).alias("_first"), F.count(F.lit(1)).alias("_n"))
              .collect())
-    if len(stats) > max_groups:
-        raise ValueError(f"position_within: {len(stats)} partition groups exceed {max_groups}")
     running: dict[tuple, int] = {}
     rows = []
     for r in sorted(stats, key=lambda r: r[_PID]):
@@ -81,3 +77,14 @@ def top_ranked(df: DataFrame, order_cols: list[Column], k: int, name: str = "ran
     from pyspark.sql import Window
     top = df.orderBy(*order_cols).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)))
+
+
+def frequent_items(df: DataFrame, item_col: str, k: int, max_error: float = 0.001) -> DataFrame:
+    """(item, n_est): the ``k`` items with the largest estimated counts.
+
+    Estimates are off by at most ``max_error`` times the number of rows. The sketch has a fixed size,
+    however long the tail of rare items.
+    """
+    tracked = max(k, int(4 / max_error))
+    top = df.agg(F.expr(f"approx_top_k(`{item_col}`, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("item", "n_est")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators import features as feats
-from ratinglab.operators import sketches
 from ratinglab.operators import tips as tp
 from ratinglab.operators.businesses import DEFAULT_STATE
+from ratinglab.operators.ranking import frequent_items
 from ratinglab.plans import business as bplans
 from ratinglab.plans.common import JobResult, report
 from ratinglab.session import new_output_path, shared_dir
@@ -135,7 +135,7 @@ def noun_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_nouns(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K,
                      max_error: float = 0.001) -> DataFrame:
     """The ``k`` most frequent nouns over all tips, counted with bounded error."""
-    top = sketches.frequent_items(all_nouns(spark, tables_dir), "word", k, max_error)
+    top = frequent_items(all_nouns(spark, tables_dir), "word", k, max_error)
     return top.select(F.col("item").alias("term"), F.col("n_est").cast("long").alias("n_est"))
 
 

@@ -32,3 +32,17 @@ CASES = [
 def test_business_job_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
     tables = sf_dir if which == "sf" else odd_dir
     assert_same(job(spark, tables), sql, tables)
+
+
+def test_any_number_of_attribute_keys_is_numbered(spark):
+    from ratinglab.operators.attributes import attribute_dictionary, attribute_entries, feature_layout, slot_arrays, with_slots
+    # made-up listings with one attribute key each
+    listings = spark.range(10_001).selectExpr("concat('b', id) as business_id", "array(concat('K', id, ': True')) as attributes")
+    entries = attribute_entries(listings)
+    rows = attribute_dictionary(entries).collect()
+    assert len(rows) == 10_001 and {r.idx for r in rows} == set(range(10_001))
+    assert [r.key for r in sorted(rows, key=lambda r: r.idx)] == sorted(r.key for r in rows)
+    some = entries.where("business_id in ('b3', 'b77')")
+    layout = feature_layout(entries)
+    for r in slot_arrays(with_slots(some, layout), layout, ["business_id"]).collect():
+        assert sum(r.attr_values) == 1 and layout.keys[r.attr_values.index(1)] == "K" + r.business_id[1:]

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from ratinglab.operators import forest as rf
 from ratinglab.plans import business as B
 from ratinglab.plans import models as M
 from ratinglab.plans import tips as T
@@ -194,3 +195,12 @@ def test_category_part_is_the_mean_of_saved_word_vectors(spark, sf_dir):
         words = lists[row["business_id"]]
         expected = np.mean([vectors[w] for w in words], axis=0) if words else np.zeros(20)
         assert np.allclose(row["features"][:20], expected, atol=1e-6)
+
+
+def test_forests_agree_whatever_the_upstream_layout(spark):
+    rows = spark.range(60_000).selectExpr(
+        "concat('b', id) as business_id", "cast(id % 9 as double) / 2 + 1 as label",
+        "array(cast(id % 7 as double), cast(id % 11 as double), cast(id % 9 as double)) as features")
+    fits = [rf.fit_forest(rows.repartition(n)) for n in (3, 11)]
+    one, other = ({r.business_id: r.prediction for r in rf.predict_forest(f, rows.limit(2000)).collect()} for f in fits)
+    assert one == other

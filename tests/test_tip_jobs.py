@@ -51,7 +51,7 @@ def test_approx_top_nouns_error_bounds(spark, sf_dir):
 
 
 def test_sketch_under_counts_by_at_most_bound(spark):
-    from ratinglab.operators.sketches import frequent_items
+    from ratinglab.operators.ranking import frequent_items
     # made-up items: one hot value and a long tail of singletons spread over partitions
     items = [("hot",)] * 3000 + [(f"w{i}",) for i in range(5000)] + [("warm",)] * 800
     df = spark.createDataFrame(items, "item string").repartition(7)
