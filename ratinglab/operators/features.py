@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.vectors import zeros
+from ratinglab.operators.joins import broadcast_if_small
 from ratinglab.session import shared_dir
 
 CATEGORY_DIM = 20
@@ -53,7 +54,7 @@ def categorical_slots(rows: DataFrame, features_col: str = "features",
     # feature rows for each branch
     pairs = rows.select(F.posexplode(features_col).alias("slot", "value")).distinct().checkpoint(eager=True)
     small = pairs.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max_categories)
-    chosen = pairs.join(small.select("slot"), "slot", "left_semi")
+    chosen = pairs.join(broadcast_if_small(small.select("slot")), "slot", "left_semi")
     order = Window.partitionBy("slot").orderBy(F.when(F.col("value") == 0.0, 0).otherwise(1), "value")
     return chosen.select(F.col("slot").cast("int").alias("slot"), "value",
                          (F.row_number().over(order) - 1).cast("int").alias("index"))

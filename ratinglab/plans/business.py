@@ -14,6 +14,7 @@ from ratinglab.operators import attributes as attrs
 from ratinglab.operators import businesses as biz
 from ratinglab.operators import features as feats
 from ratinglab.operators import sampling
+from ratinglab.operators.joins import broadcast_if_small
 from ratinglab.plans.common import JobResult, report
 from ratinglab.session import new_output_path
 from ratinglab.sources import sinks
@@ -150,15 +151,18 @@ def business_features_fixed(spark: SparkSession, tables_dir: str, state: str = D
 
 def count_labelled_rows(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Number of labelled rows the region yields: eligible businesses with stars and at least
-    one matched entry. One lazy plan; no layout needs collecting to count."""
+    one matched entry. Entries are not shuffled by their skewed keys while the key list is small."""
     eligible = biz.eligible_businesses(read_businesses(spark, tables_dir), state)
     entries = attrs.attribute_entries(eligible, keep=("business_id", "stars"))
-    dict_keys = entries.select(F.col("dict_key").alias("_key")).distinct()
+    dict_keys = broadcast_if_small(entries.select(F.col("dict_key").alias("_key")).distinct())
     matched = entries.where(F.col("stars").isNotNull()).join(
         dict_keys, F.col("row_key") == F.col("_key"), "left_semi")
     return matched.select("business_id").distinct().agg(F.count(F.lit(1)).alias("n"))
 
 
+FILES_PER_STATE = 16
+
+
 def all_states_features(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> JobResult:
     """Fixed-vector labelled rows for every state with one shared layout, written partitioned
     by state. The exact state text is kept as a column, because partition folder names cannot
@@ -170,7 +174,9 @@ def all_states_features(spark: SparkSession, tables_dir: str, out_path: str | No
     arrays = attrs.slot_arrays(attrs.with_slots(entries, layout), layout, BUSINESS_GROUP + ["state"])
     rows = fixed_feature_rows(arrays, keep_state=True)
     path = out_path or new_output_path(spark, "all_states_features")
-    sinks.sink_parquet(rows.withColumn("state_dir", F.col("state")), f"{path}/rows", partition_by=["state_dir"])
+    bucket = F.pmod(F.xxhash64("business_id"), F.lit(FILES_PER_STATE))
+    dealt = rows.withColumn("state_dir", F.col("state")).repartition("state_dir", bucket)
+    sinks.sink_parquet(dealt, f"{path}/rows", partition_by=["state_dir"])
     layout.save(spark, f"{path}/layout")
     written = spark.read.parquet(f"{path}/rows").select("business_id", "state", "label", "features")
     return JobResult(written, path, report("all_states_features", slots=layout.size))

@@ -45,3 +45,18 @@ def test_projection_is_pruned(spark, sf_dir):
 def test_pivot_reuses_the_deduplication_shuffle(spark, sf_dir):
     plan = plan_of(B.business_features_fixed(spark, sf_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_files_per_state_are_bounded(spark, sf_dir):
+    from pathlib import Path
+
+    from ratinglab.plans.business import FILES_PER_STATE, all_states_features
+    path = all_states_features(spark, sf_dir).path.removeprefix("file:")
+    counts = [len(list(state.glob("part-*"))) for state in Path(f"{path}/rows").glob("state_dir=*")]
+    assert counts and max(counts) <= FILES_PER_STATE
+
+
+def test_entries_are_not_shuffled_by_key_to_be_counted(spark, sf_dir):
+    from ratinglab.plans.business import count_labelled_rows
+    plan = count_labelled_rows(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(row_key" not in plan and "BroadcastHashJoin" in plan
