@@ -1,14 +1,11 @@
 """A one-hidden-layer tanh network regressor on Spark (59 -> 10 -> 1 by default).
 
-* **Scoring** is a column expression: each hidden unit is ``tanh(b_j + sum_i x_i W_ij)`` written
-  with built-in functions, so predictions run in the JVM inside whole-stage code generation.
-* **Full-batch gradient** is one aggregation: every parameter's gradient is a ``sum`` over rows,
-  so Spark adds partial sums map-side and only 611 numbers reach the driver.
-* **Minibatch training** runs local SGD per shard (NumPy inside ``mapInPandas``) and averages
-  weights and velocities across shards, weighted by row count, after every synchronisation round
-  (local SGD with model averaging). The shard count is chosen so that one shard fits in a task's
-  memory; with one shard the schedule is the plain sequential one: every epoch visits the
-  shard's batches in order, with ``iterations`` updates per batch.
+* **Scoring** is a matrix product per Arrow batch.
+* **Training** is local SGD with model averaging. Rows are placed in ``SHARDS`` shards by a hash of their
+  id. In each epoch every shard visits its minibatches in order, with ``iterations`` updates per batch, and
+  then weights and velocities are averaged, weighted by row count. The shard count is part of the model
+  and is the same for every amount of data; set it higher to use more tasks at once.
+* The **full-batch gradient** is summed per shard, so the driver receives one row per shard.
 
 Loss is ``mean((prediction - label)^2)``; the update is Nesterov momentum written as
 ``v <- mu v - lr g`` then ``w <- w + mu v - lr g``. Weights start from a seeded normal with
@@ -19,15 +16,17 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.ml import Estimator, Model
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratinglab.operators.sampling import hash_of
+
 N_INPUTS = 59
 N_HIDDEN = 10
 LEARNING_RATE = 0.01
@@ -36,7 +35,7 @@ ITERATIONS = 10
 EPOCHS = 200
 BATCH_SIZE = 100
 SEED = 12345
-ROWS_PER_SHARD = 250_000
+SHARDS = 16
 
 PARAM_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -127,31 +126,40 @@ class NetworkState:
         return cls.from_param_rows(rows, meta["n_in"], meta["n_hidden"], meta["epoch"], meta["losses"])
 
 
-# ---------------------------------------------------------------- scoring in the JVM
+# ---------------------------------------------------------------- rows as matrices
 
-def _num(x: float) -> str:
-    """A double as an exact Spark SQL double literal."""
-    return f"{float(x)!r}D"
+def _matrix(features: pa.Array) -> np.ndarray:
+    """A list column without nulls as (rows, inputs)."""
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
 
 
-def hidden_sql(state: NetworkState, features: str = "features") -> list[str]:
-    """SQL text of each hidden unit, ``tanh(b_j + sum_i features[i] * W_ij)``."""
-    x = f"`{features}`"
-    units = []
-    for j in range(state.n_hidden):
-        terms = " + ".join(f"{x}[{i}] * {_num(state.w1[i, j])}" for i in range(state.n_in))
-        units.append(f"tanh({_num(state.b1[j])} + {terms})")
-    return units
+def in_shards(rows: DataFrame, shards: int = SHARDS, id_col: str = "example_id") -> DataFrame:
+    """features and label, one partition per shard, in a fixed shuffled order.
 
+    A row's shard is ``h(id) mod shards`` and its place follows (h(id), id), as in
+    ``sampling.minibatches``, so the layout depends on the rows alone. Shards stream through their tasks
+    and may be larger than memory.
+    """
+    keyed = rows.select(id_col, "features", "label", hash_of(id_col).alias("_h"))
+    placed = keyed.repartitionById(shards, (F.col("_h") % shards).cast("int"))
+    return placed.sortWithinPartitions("_h", id_col).select("features", "label")
 
-def prediction_sql(state: NetworkState, hidden: list[str]) -> str:
-    terms = " + ".join(f"({a}) * {_num(state.w2[j])}" for j, a in enumerate(hidden))
-    return f"{_num(state.b2)} + {terms}"
 
+# ---------------------------------------------------------------- scoring
 
 def prediction_column(state: NetworkState, features: str = "features") -> Column:
-    """The network's output as one built-in expression, compiled into the JVM stage."""
-    return F.expr(prediction_sql(state, hidden_sql(state, features)))
+    """The network's output, null where the features are."""
+    w1, b1, w2, b2 = state.w1, state.b1, state.w2, state.b2
+
+    @F.arrow_udf("double")
+    def score(x: pa.Array) -> pa.Array:
+        known = x.is_valid().to_numpy(zero_copy_only=False)
+        out = np.zeros(len(x))
+        if known.any():
+            out[known] = np.tanh(_matrix(x.drop_null()) @ w1 + b1) @ w2 + b2
+        return pa.array(out, mask=~known)
+
+    return score(F.col(features))
 
 
 def predict(state: NetworkState, df: DataFrame, features: str = "features",
@@ -161,51 +169,36 @@ def predict(state: NetworkState, df: DataFrame, features: str = "features",
 
 # ---------------------------------------------------------------- full-batch gradient
 
-PARTIAL_GRADIENT_SCHEMA = T.StructType([
-    T.StructField("grad", T.ArrayType(T.DoubleType())),
-    T.StructField("loss", T.DoubleType()),
-    T.StructField("n", T.LongType()),
-])
-
+def _gradient_sums(state: NetworkState):
+    """mapInArrow function: a partition's summed gradient terms, summed squared error and rows."""
 
-def _partial_gradients(flat, n_in, n_h, features, label):
-    """mapInPandas function: per partition, the summed (unscaled) gradient terms and loss."""
-
-    def partial(batches):
-        w = np.asarray(flat, dtype=np.float64)
-        k = n_in * n_h
-        w1, b1, w2, b2 = w[:k].reshape(n_in, n_h), w[k:k + n_h], w[k + n_h:k + 2 * n_h], w[-1]
-        g = np.zeros(len(w))
-        loss, n = 0.0, 0
-        for pdf in batches:
-            if len(pdf) == 0:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, loss, n = np.zeros(len(state.velocity)), 0.0, 0
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = np.stack(pdf[features].to_numpy()).astype(np.float64)
-            y = pdf[label].to_numpy(dtype=np.float64)
-            a = np.tanh(x @ w1 + b1)
-            e = a @ w2 + b2 - y
-            d = np.outer(e, w2) * (1.0 - a * a)
-            g += np.concatenate([(x.T @ d).ravel(), d.sum(axis=0), a.T @ e, [e.sum()]])
+            x, y = _matrix(batch.column("features")), batch.column("label").to_numpy()
+            a = np.tanh(x @ state.w1 + state.b1)
+            e = a @ state.w2 + state.b2 - y
+            d = np.outer(e, state.w2) * (1.0 - a * a)
+            total += np.concatenate([(x.T @ d).ravel(), d.sum(axis=0), a.T @ e, [e.sum()]])
             loss += float(e @ e)
             n += len(y)
-        yield pd.DataFrame({"grad": [g.tolist()], "loss": [loss], "n": [n]})
+        yield pa.RecordBatch.from_pydict({"grad": [total], "loss": [loss], "n": [n]})
 
-    return partial
+    return sums
 
 
-def full_batch_gradient(state: NetworkState, df: DataFrame, features: str = "features",
-                        label: str = "label") -> tuple[np.ndarray, float, int]:
+def full_batch_gradient(state: NetworkState, rows: DataFrame, shards: int = SHARDS) -> tuple[np.ndarray, float, int]:
     """(gradient in flat layout, mean loss, rows) of the mean squared error over all rows.
 
-    Each partition adds its rows' gradient terms with NumPy and emits one 611-value row; only
-    those per-partition sums reach the driver, as in a tree aggregation.
+    Every shard adds up its own rows in order and the driver adds one row per shard, also in order, so
+    a rerun gives the same bits.
     """
-    fn = _partial_gradients(state.flat(), state.n_in, state.n_hidden, features, label)
-    parts = df.select(features, label).mapInPandas(fn, PARTIAL_GRADIENT_SCHEMA).collect()
+    parts = in_shards(rows, shards).mapInArrow(_gradient_sums(state), "grad array<double>, loss double, n long").collect()
     n = sum(r["n"] for r in parts)
-    total = sum(np.asarray(r["grad"], dtype=np.float64) for r in parts if r["n"] > 0)
-    loss = sum(r["loss"] for r in parts)
-    return 2.0 * total / n, loss / n, n
+    total = sum(np.asarray(r["grad"]) for r in parts)
+    return 2.0 * total / n, sum(r["loss"] for r in parts) / n, n
 
 
 def momentum_step(state: NetworkState, grad: np.ndarray, lr: float = LEARNING_RATE,
@@ -215,186 +208,88 @@ def momentum_step(state: NetworkState, grad: np.ndarray, lr: float = LEARNING_RA
     return NetworkState.from_flat(w, v, state.n_in, state.n_hidden, state.epoch, state.losses)
 
 
-# ---------------------------------------------------------------- minibatch training per shard
+# ---------------------------------------------------------------- minibatch training
 
-def _shard_trainer(flat, velocity, n_in, n_h, epochs, lr, momentum, iterations, eval_incoming):
-    """A mapInPandas function: train each shard of a partition for ``epochs`` epochs from the
-    given state.
+def _minibatches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(inputs, labels) of every ``size`` consecutive rows; the last may be shorter."""
+    x, y = None, None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        more_x, more_y = _matrix(batch.column("features")), batch.column("label").to_numpy()
+        x, y = (more_x, more_y) if x is None else (np.concatenate([x, more_x]), np.concatenate([y, more_y]))
+        whole = len(y) // size * size
+        for start in range(0, whole, size):
+            yield x[start:start + size], y[start:start + size]
+        x, y = x[whole:], y[whole:]
+    if y is not None and len(y):
+        yield x, y
 
-    Parameters and velocities are views into two flat vectors, updated in place; every batch's
-    inputs are made contiguous once, so an update is a handful of small BLAS calls.
-    """
-    k1, k2, k3 = n_in * n_h, n_in * n_h + n_h, n_in * n_h + 2 * n_h
-
-    def views(vec):
-        return vec[:k1].reshape(n_in, n_h), vec[k1:k2], vec[k2:k3], vec[k3:]
-
-    def loss_sum(w, x, y):
-        w1, b1, w2, b2 = views(w)
-        e = np.tanh(x @ w1 + b1) @ w2 + b2[0] - y
-        return float(e @ e)
-
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch", "batch_pos"], kind="mergesort")
-        x = np.ascontiguousarray(np.stack(pdf["features"].to_numpy()), dtype=np.float64)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        bounds = np.flatnonzero(np.diff(pdf["batch"].to_numpy())) + 1
-        starts = np.concatenate([[0], bounds]).astype(int)
-        ends = np.concatenate([bounds, [len(y)]]).astype(int)
-        # inputs with a trailing 1, so [W1; b1] (stored contiguously) is one matrix
-        xa = np.hstack([x, np.ones((len(y), 1))])
-        batches = [(xa[s:e], np.ascontiguousarray(xa[s:e].T), y[s:e]) for s, e in zip(starts, ends)]
-        w = np.array(flat, dtype=np.float64)
-        v = np.array(velocity, dtype=np.float64)
-        g = np.zeros_like(w)
-        step = np.zeros_like(w)
-        w1a, w2, b2 = w[:k2].reshape(n_in + 1, n_h), w[k2:k3], w[k3:]
-        g1a, g2, gb2 = g[:k2].reshape(n_in + 1, n_h), g[k2:k3], g[k3:]
-        incoming = loss_sum(w, x, y) if eval_incoming else float("nan")
-        losses = []
-        for _ in range(epochs):
-            for xb, xbt, yb in batches:
-                scale = 2.0 / len(yb)
-                for _ in range(iterations):
-                    a = np.tanh(xb @ w1a)
-                    gp = a @ w2
-                    gp += b2[0] - yb
-                    gp *= scale
-                    np.dot(a.T, gp, out=g2)
-                    gb2[0] = gp.sum()
-                    a *= a
-                    np.subtract(1.0, a, out=a)
-                    a *= gp[:, None]
-                    a *= w2
-                    np.dot(xbt, a, out=g1a)
-                    # v <- mu v - lr g ;  w <- w + mu v - lr g
-                    np.multiply(g, -lr, out=g)
-                    v *= momentum
-                    v += g
-                    np.multiply(v, momentum, out=step)
-                    step += g
-                    w += step
-            losses.append(loss_sum(w, x, y))
-        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "n": [len(y)],
-                             "incoming_loss": [incoming], "loss_sums": [losses],
-                             "params": [w.tolist()], "velocity": [v.tolist()]})
-
-    def train_partition(batches):
-        """mapInPandas function: a partition holds one shard (or a few); train each."""
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        for _, shard_rows in rows.groupby("shard", sort=True):
-            yield train(shard_rows)
-
-    return train_partition
-
-
-SHARD_RESULT_SCHEMA = T.StructType([
-    T.StructField("shard", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("incoming_loss", T.DoubleType()),
-    T.StructField("loss_sums", T.ArrayType(T.DoubleType())),
-    T.StructField("params", T.ArrayType(T.DoubleType())),
-    T.StructField("velocity", T.ArrayType(T.DoubleType())),
-])
 
+def _epoch(start: NetworkState, lr: float, momentum: float, iterations: int, batch_size: int):
+    """mapInArrow function: one epoch over a shard from ``start``, with the loss that ``start`` had on it."""
 
-def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    return max(1, math.ceil(n_rows / rows_per_shard))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, loss, n = start, 0.0, 0
+        k = start.n_in * start.n_hidden + start.n_hidden
+        w, v = start.flat(), start.velocity.copy()
+        g = np.zeros_like(w)
+        # a trailing input of 1 makes hidden weights and biases, which lie side by side, one matrix
+        w1, w2 = w[:k].reshape(start.n_in + 1, -1), w[k:-1]
+        g1, g2 = g[:k].reshape(start.n_in + 1, -1), g[k:-1]
+        for x, y in _minibatches(batches, batch_size):
+            error = np.tanh(x @ state.w1 + state.b1) @ state.w2 + state.b2 - y
+            loss += float(error @ error)
+            n += len(y)
+            x = np.hstack([x, np.ones((len(y), 1))])
+            for _ in range(iterations):
+                a = np.tanh(x @ w1)
+                e = (a @ w2 + w[-1] - y) * (2.0 / len(y))
+                g1[:] = x.T @ ((1.0 - a * a) * e[:, None] * w2)
+                g2[:] = a.T @ e
+                g[-1] = e.sum()
+                v *= momentum
+                v -= lr * g
+                w += momentum * v - lr * g
+        if n:
+            yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss], "params": [w], "velocity": [v]})
+
+    return run
+
+
+def train(rows: DataFrame, state: NetworkState, epochs: int, lr: float = LEARNING_RATE, momentum: float = MOMENTUM,
+          iterations: int = ITERATIONS, batch_size: int = BATCH_SIZE, shards: int = SHARDS,
+          on_epoch: Callable[[NetworkState], None] | None = None) -> NetworkState:
+    """Train from ``state`` for ``epochs`` more epochs over rows of example_id, features and label.
+
+    Each epoch is one Spark job over shards that are placed once and kept. ``on_epoch(state)`` is called
+    after each (for checkpoints). An epoch's loss is that of the averaged weights over all rows; the next
+    pass over the rows measures it, so a state handed to ``on_epoch`` still lacks its own.
+    """
+    data = in_shards(rows, shards).persist()
 
+    def one_pass(updates: int):
+        return data.mapInArrow(_epoch(state, lr, momentum, updates, batch_size),
+                               "n long, loss double, params array<double>, velocity array<double>").collect()
 
-def train(batches: DataFrame, state: NetworkState, epochs: int, lr: float = LEARNING_RATE,
-          momentum: float = MOMENTUM, iterations: int = ITERATIONS, sync_every: int | None = None,
-          on_round=None) -> NetworkState:
-    """Train from ``state`` for ``epochs`` more epochs over minibatched rows.
+    def losses_with(results) -> list[float]:
+        if len(state.losses) == state.epoch:
+            return state.losses
+        return state.losses + [sum(r["loss"] for r in results) / sum(r["n"] for r in results)]
 
-    ``batches`` has shard, batch, batch_pos, features and label. Each synchronisation round is
-    one Spark job; shards are range-partitioned once and cached, so rounds do not re-shuffle.
-    ``on_round(state)`` is called after each round (for checkpoints). The per-epoch loss is exact
-    (weights at the end of the epoch, over all rows) with one shard, or when rounds are one epoch.
-    """
-    shards = batches.select("shard").distinct().count()
-    if sync_every is None:
-        sync_every = epochs if shards == 1 else 1
-    # one range partition per shard, cached once; rounds read it with mapInPandas, which needs no
-    # particular distribution, so no round shuffles the training rows again
-    data = batches.select("shard", "batch", "batch_pos", "features", "label") \
-        .repartitionByRange(max(shards, 1), "shard").persist()
-    n_total = 0
     try:
-        done = 0
-        while done < epochs:
-            step = min(sync_every, epochs - done)
-            pending = len(state.losses) < state.epoch
-            trainer = _shard_trainer(state.flat(), state.velocity, state.n_in, state.n_hidden, step, lr,
-                                     momentum, iterations, eval_incoming=pending)
-            results = data.mapInPandas(trainer, SHARD_RESULT_SCHEMA).collect()
-            results = sorted((r for r in results if r["n"] > 0), key=lambda r: r["shard"])
-            n_total = sum(r["n"] for r in results)
-            losses = list(state.losses)
-            if pending:
-                losses.append(sum(r["incoming_loss"] for r in results) / n_total)
-            if len(results) == 1 or step > 1:
-                # exact with one shard; with several, the mean loss of the shards' local models
-                losses += [sum(r["loss_sums"][e] for r in results) / n_total for e in range(step)]
-            weights = np.array([r["n"] for r in results], dtype=np.float64) / n_total
-            flat = sum(wt * np.array(r["params"]) for wt, r in zip(weights, results))
-            vel = sum(wt * np.array(r["velocity"]) for wt, r in zip(weights, results))
-            state = NetworkState.from_flat(flat, vel, state.n_in, state.n_hidden, state.epoch + step, losses)
-            done += step
-            if on_round is not None:
-                on_round(state)
+        for _ in range(epochs):
+            results = one_pass(iterations)
+            if not results:
+                raise ValueError("no rows to train on")
+            share = np.array([r["n"] for r in results]) / sum(r["n"] for r in results)
+            state = NetworkState.from_flat(share @ np.array([r["params"] for r in results]),
+                                           share @ np.array([r["velocity"] for r in results]),
+                                           state.n_in, state.n_hidden, state.epoch + 1, losses_with(results))
+            if on_epoch is not None:
+                on_epoch(state)
         if len(state.losses) < state.epoch:
-            trainer = _shard_trainer(state.flat(), state.velocity, state.n_in, state.n_hidden, 0, lr,
-                                     momentum, iterations, eval_incoming=True)
-            results = data.mapInPandas(trainer, SHARD_RESULT_SCHEMA).collect()
-            n_total = sum(r["n"] for r in results)
-            state.losses.append(sum(r["incoming_loss"] for r in results) / n_total)
+            state.losses = losses_with(one_pass(0))
     finally:
         data.unpersist()
     return state
-
-
-class NetworkModel(Model):
-    """A fitted network; ``transform`` adds ``prediction`` with a JVM-side expression."""
-
-    def __init__(self, state: NetworkState, features_col: str = "features", prediction_col: str = "prediction"):
-        super().__init__()
-        self.state = state
-        self.features_col = features_col
-        self.prediction_col = prediction_col
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return predict(self.state, dataset, self.features_col, self.prediction_col)
-
-    def save_state(self, path: str) -> None:
-        self.state.save(SparkSession.getActiveSession(), path)
-
-    @classmethod
-    def load_state(cls, spark: SparkSession, path: str) -> "NetworkModel":
-        return cls(NetworkState.load(spark, path))
-
-
-class NetworkRegressor(Estimator):
-    """Estimator of ``NetworkModel`` from minibatched rows (see ``ratinglab.operators.sampling``)."""
-
-    def __init__(self, epochs: int = EPOCHS, n_hidden: int = N_HIDDEN, lr: float = LEARNING_RATE,
-                 momentum: float = MOMENTUM, iterations: int = ITERATIONS, seed: int = SEED,
-                 sync_every: int | None = None, initial_state: NetworkState | None = None, on_round=None):
-        super().__init__()
-        self.epochs, self.n_hidden, self.lr, self.momentum = epochs, n_hidden, lr, momentum
-        self.iterations, self.seed, self.sync_every = iterations, seed, sync_every
-        self.initial_state, self.on_round = initial_state, on_round
-
-    def _fit(self, dataset: DataFrame) -> NetworkModel:
-        state = self.initial_state
-        if state is None:
-            n_in = len(dataset.select("features").first()[0])
-            state = NetworkState.initial(n_in, self.n_hidden, self.seed)
-        remaining = self.epochs - state.epoch
-        if remaining > 0:
-            state = train(dataset, state, remaining, self.lr, self.momentum, self.iterations,
-                          self.sync_every, self.on_round)
-        return NetworkModel(state)

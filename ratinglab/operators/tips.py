@@ -18,11 +18,13 @@ from ratinglab.functions.text import NOUN_TAG, WORD_SEPARATOR_CLASS, space_token
 from ratinglab.functions.vectors import array_from_slots, hashed_word_vector, slot_sums
 from ratinglab.operators.businesses import region_business_ids
 from ratinglab.operators.joins import broadcast_if_small
-from ratinglab.operators.ranking import global_rank, top_ranked
+from ratinglab.operators.ranking import global_rank, position_within, top_ranked
 
 MAX_LEXICON_ROWS = 1_000_000
 MAX_ID_SET_ROWS = 2_000_000
 MAX_VECTOR_ROWS = 500_000
+#: the embedding trainer reads at most this many words of a sentence at once
+PIECE_TOKENS = 1000
 
 
 def distinct_tips(tips: DataFrame) -> DataFrame:
@@ -129,6 +131,20 @@ def token_lists(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("business_id").agg(F.transform(ordered, lambda s: s["token"]).alias("tokens"))
 
 
+def token_pieces(tokens: DataFrame, size: int = PIECE_TOKENS) -> DataFrame:
+    """(business_id, piece, tokens): the lists of ``token_lists`` cut into pieces of ``size`` tokens.
+
+    Tokens get their place in one distributed sort, so no task holds all tokens of a much-tipped business.
+    """
+    placed = position_within(tokens.select("business_id", "tip_id", "pos", "token"), [],
+                             [F.col("business_id"), F.col("tip_id"), F.col("pos")], "_place")
+    first = placed.groupBy("business_id").agg(F.min("_place").alias("_first"))
+    piece = F.floor((F.col("_place") - F.col("_first")) / size).cast("int")
+    in_order = F.array_sort(F.collect_list(F.struct("_place", "token")))
+    return (placed.join(broadcast_if_small(first), "business_id").groupBy("business_id", piece.alias("piece"))
+            .agg(F.transform(in_order, lambda t: t["token"]).alias("tokens")))
+
+
 def tip_texts(tips: DataFrame) -> DataFrame:
     """Per business, its non-null tip texts ordered by tip_id and joined by a space."""
     kept = tips.where(F.col("text").isNotNull())

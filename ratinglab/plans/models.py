@@ -5,12 +5,14 @@
 * ``tip_features``: Word2Vec on the region's vocabulary tokens (30 slots), one mean vector per
   business.
 * ``forest_regression`` and friends: a random forest on those rows, scored on a hash split, its
-  nodes as a table, an indexed variant, scoring another region, and ranking business profiles.
+  nodes as a table, an indexed variant, scoring another region, and ranking combinations of
+  category and attribute.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Word2VecModel
@@ -19,6 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.functions.attributes import encode_value, row_key
 from ratinglab.operators import attributes as attrs
 from ratinglab.operators import businesses as biz
 from ratinglab.operators import embeddings as emb
@@ -37,6 +40,7 @@ from ratinglab.sources.tables import businesses as read_businesses
 SEED = 12345
 DEFAULT_STATE = biz.DEFAULT_STATE
 TARGET_STATE = "AZ"
+PRIOR_LISTINGS = 10.0
 
 
 # ---------------------------------------------------------------- business features
@@ -101,21 +105,14 @@ def category_embeddings(spark: SparkSession, tables_dir: str, state: str = DEFAU
 
 # ---------------------------------------------------------------- tip features
 
-def tip_sentences(tokens: DataFrame) -> DataFrame:
-    """Training sentences: each business's vocabulary tokens in (tip_id, pos) order, cut at tip
-    boundaries. MLlib cuts sentences at 1000 words anyway; cutting at tips keeps every sentence
-    bounded however many tips one business has."""
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "token")))
-    return tokens.groupBy("business_id", "tip_id").agg(F.transform(ordered, lambda s: s["token"]).alias("tokens"))
-
-
 def tip_features_job(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, seed: int = SEED,
                      out_path: str | None = None) -> JobResult:
-    """Learn 30-slot noun vectors from the region's tips and write each business's mean vector."""
+    """Learn 30-slot noun vectors from the region's tips and write each business's mean vector. A
+    business's tokens are one sentence, cut only where it is longer than the trainer reads at once."""
     path = out_path or new_output_path(spark, "tip_features")
     tokens = tplans.region_vocabulary_tokens(spark, tables_dir, state).persist()
     try:
-        model = emb.fit_embeddings(tip_sentences(tokens), "tokens", feats.TIP_DIM, ["business_id", "tip_id"], seed)
+        model = emb.fit_embeddings(tp.token_pieces(tokens), "tokens", feats.TIP_DIM, ["business_id", "piece"], seed)
         vectors = tp.mean_token_vectors(tp.token_counts(tokens),
                                         emb.word_vectors(model).withColumnRenamed("word", "token"), feats.TIP_DIM)
         sinks.sink_parquet(vectors.select("business_id", "vector"), f"{path}/vectors")
@@ -252,32 +249,43 @@ def forest_score_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest_score_region_job(spark, tables_dir).rows
 
 
-def strategy_ranking(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, seed: int = SEED) -> DataFrame:
-    """Rank the business profiles seen in the region by the rating the forest predicts for a new
-    business with exactly that profile.
+def unseen_predictions(rows: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """business_id, label and prediction of every row, by a forest that was fitted without the row's fold."""
+    fold = sampling.hash_of("business_id") % folds
+    parts = [rf.predict_forest(rf.fit_forest(rows.where(fold != k), seed), rows.where(fold == k)) for k in range(folds)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rank_combinations(listings: DataFrame, predictions: DataFrame, prior: float = PRIOR_LISTINGS) -> DataFrame:
+    """Rank every (category, attribute key, value) found together in a listing by expected stars.
 
-    A profile is a distinct combination of category set and attribute entry set. Listings are
-    grouped by profile (support and observed mean stars), each profile is encoded once with the
-    saved layout and embedding and scored by the forest fitted on the region. No pairs are formed;
-    the ranking is a distributed sort.
+    Expected stars are the mean prediction for the listings that have the combination, as if ``prior``
+    more listings had the overall mean, so a few lucky listings don't lead the ranking. ``listings`` has
+    business_id, categories and attributes; ``predictions`` is that of ``unseen_predictions``. A listing
+    counts once for each of its combinations.
     """
-    path = new_output_path(spark, "strategy_ranking")
-    business_features_job(spark, tables_dir, state, seed, f"{path}/features")
-    features = load_feature_set(spark, f"{path}/features")
-    model = rf.fit_forest(features.rows, seed)
-    businesses = read_businesses(spark, tables_dir)
-    eligible = biz.eligible_businesses(businesses, state)
-    profiles = eligible.select(
-        F.array_sort(F.array_distinct(F.filter("categories", lambda c: c.isNotNull()))).alias("categories"),
-        F.array_sort(F.array_distinct(F.filter("attributes", lambda a: a.isNotNull()))).alias("attributes"),
-        "stars",
-    ).groupBy("categories", "attributes").agg(
-        F.count(F.lit(1)).alias("n_businesses"), F.avg("stars").alias("mean_stars"))
-    keyed = profiles.withColumn("business_id", F.sha2(F.to_json(F.struct("categories", "attributes")), 256)) \
-        .withColumn("state", F.lit(state))
-    encoded = encode_region(keyed, features, state, extra=["attributes", "n_businesses", "mean_stars"])
-    scored = rf.predict_forest(model, encoded, keep=("categories", "attributes", "n_businesses", "mean_stars"))
-    order = [F.col("prediction").desc(), F.col("n_businesses").desc(), F.col("categories"), F.col("attributes")]
-    ranked = global_rank(scored.withColumnRenamed("prediction", "predicted_stars"),
-                         [F.col("predicted_stars").desc()] + order[1:])
-    return ranked.select("rank", "categories", "attributes", "n_businesses", "mean_stars", "predicted_stars")
+    entries = F.array_distinct(F.transform(F.filter("attributes", lambda e: e.isNotNull()),
+                                           lambda e: F.struct(row_key(e).alias("key"), encode_value(e).alias("value"))))
+    categories = F.array_distinct(F.filter("categories", lambda c: F.trim(c) != ""))
+    rated = listings.join(predictions, "business_id").select("label", "prediction", categories.alias("_categories"),
+                                                             entries.alias("_entries"))
+    mean = predictions.agg(F.avg("prediction")).first()[0]
+    combined = (rated.select("label", "prediction", "_entries", F.explode("_categories").alias("category"))
+                .select("label", "prediction", "category", F.inline("_entries"))
+                .where(F.col("value").isNotNull())
+                .groupBy("category", "key", "value")
+                .agg(F.count(F.lit(1)).alias("n_businesses"), F.avg("label").alias("mean_stars"),
+                     F.sum("prediction").alias("_sum")))
+    # rounded, as sums of doubles depend on the order of addition and would break ties at random
+    expected = F.round((F.col("_sum") + F.lit(mean) * prior) / (F.col("n_businesses") + prior), 9)
+    return global_rank(combined.withColumn("expected_stars", expected).drop("_sum"),
+                       [F.desc("expected_stars"), F.desc("n_businesses"), F.col("category"), F.col("key"), F.col("value")]
+                       ).select("rank", "category", "key", "value", "n_businesses", "mean_stars", "expected_stars")
+
+
+def strategy_ranking(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, seed: int = SEED) -> DataFrame:
+    """Which category, opened with which attribute, would likely be rated best in the region."""
+    rows = business_features_job(spark, tables_dir, state, seed).rows
+    path = new_output_path(spark, "unseen_predictions")
+    sinks.sink_parquet(unseen_predictions(rows, seed=seed), path)
+    return rank_combinations(biz.eligible_businesses(read_businesses(spark, tables_dir), state), spark.read.parquet(path))

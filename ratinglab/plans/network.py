@@ -58,15 +58,6 @@ def split_rows(pairs: DataFrame, split: str) -> DataFrame:
     return pairs.where(F.col("split") == split).select("example_id", "features", "label")
 
 
-def batched_train_rows(train: DataFrame, shards: int | None = None,
-                       batch_size: int = net.BATCH_SIZE) -> DataFrame:
-    """Train rows with shard, batch and batch_pos. ``shards=None`` picks enough shards that each
-    fits one task's memory (one shard below ``ROWS_PER_SHARD`` rows)."""
-    if shards is None:
-        shards = net.shard_count(train.count())
-    return sampling.minibatches(train, "example_id", shards, batch_size)
-
-
 def rmse(predictions: DataFrame) -> DataFrame:
     """(n, rmse) of prediction against label."""
     return predictions.agg(F.count(F.lit(1)).alias("n"),
@@ -75,29 +66,20 @@ def rmse(predictions: DataFrame) -> DataFrame:
 
 def train_network(spark: SparkSession, tables_dir: str, epochs: int = net.EPOCHS,
                   checkpoint_path: str | None = None, resume: net.NetworkState | None = None,
-                  seed: int = net.SEED, shards: int | None = None,
-                  pairs: DataFrame | None = None, checkpoint_every: int = 1,
-                  checkpoint_last: bool = True) -> net.NetworkState:
-    """Train on the train split. With ``checkpoint_path`` the state is saved every
+                  seed: int = net.SEED, shards: int = net.SHARDS, pairs: DataFrame | None = None,
+                  checkpoint_every: int = 1, checkpoint_last: bool = True) -> net.NetworkState:
+    """Train on the train split up to ``epochs`` epochs. With ``checkpoint_path`` the state is saved every
     ``checkpoint_every`` epochs under ``<path>/epoch=<e>``, so a stopped run can resume from its
-    last saved epoch; ``checkpoint_last=False`` skips the save after the final epoch when the
-    caller saves the model itself. ``pairs`` may pass examples that are already parsed."""
+    last saved epoch; saving changes no weight. ``checkpoint_last=False`` skips the save after the final
+    epoch when the caller saves the model itself. ``pairs`` may pass examples that are already parsed."""
+    def save(state: net.NetworkState) -> None:
+        if state.epoch % checkpoint_every == 0 and (checkpoint_last or state.epoch < epochs):
+            state.save(spark, f"{checkpoint_path}/epoch={state.epoch}")
+
     pairs = pairs if pairs is not None else examples(spark, tables_dir)
-    batches = batched_train_rows(split_rows(pairs, "train"), shards).persist()
-    on_round = None
-    sync_every = None
-    if checkpoint_path is not None:
-        sync_every = checkpoint_every
-
-        def on_round(state):
-            if checkpoint_last or state.epoch < epochs:
-                state.save(spark, f"{checkpoint_path}/epoch={state.epoch}")
-    try:
-        regressor = net.NetworkRegressor(epochs=epochs, seed=seed, sync_every=sync_every,
-                                         initial_state=resume, on_round=on_round)
-        return regressor.fit(batches).state
-    finally:
-        batches.unpersist()
+    state = resume or net.NetworkState.initial(seed=seed)
+    return net.train(split_rows(pairs, "train"), state, epochs - state.epoch, shards=shards,
+                     on_epoch=save if checkpoint_path else None)
 
 
 def saved_progress(spark: SparkSession, checkpoint_path: str) -> net.NetworkState | None:
@@ -139,7 +121,8 @@ def pair_features_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minibatches(spark: SparkSession, tables_dir: str, shards: int = 1,
                 batch_size: int = net.BATCH_SIZE) -> DataFrame:
     train = split_rows(examples(spark, tables_dir), "train")
-    return batched_train_rows(train, shards, batch_size).select("example_id", "shard", "batch", "batch_pos")
+    return sampling.minibatches(train, "example_id", shards, batch_size).select(
+        "example_id", "shard", "batch", "batch_pos")
 
 
 def predict_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,8 +176,8 @@ def mlp_regression_job(spark: SparkSession, tables_dir: str, epochs: int = net.E
     shuffled, ids kept), write the predictions, and report per-epoch loss and test RMSE.
 
     Progress is saved every ``checkpoint_every`` epochs below ``<out_path>/checkpoints``; running
-    the job again on the same ``out_path`` resumes from the last saved epoch. With one shard the
-    result equals an uninterrupted run exactly."""
+    the job again on the same ``out_path`` resumes from the last saved epoch and ends with the same
+    weights as an uninterrupted run."""
     path = out_path or new_output_path(spark, "network_regression")
     pairs = stored_examples(spark, tables_dir)
     checkpoints = f"{path}/checkpoints"

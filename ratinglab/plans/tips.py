@@ -150,6 +150,11 @@ def business_token_lists(spark: SparkSession, tables_dir: str, state: str = DEFA
     return tp.token_lists(region_vocabulary_tokens(spark, tables_dir, state))
 
 
+def business_token_pieces(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """The lists of ``business_token_lists`` in pieces of bounded length, whatever a business's share of tips."""
+    return tp.token_pieces(region_vocabulary_tokens(spark, tables_dir, state))
+
+
 def business_tip_text(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Per region business, its tip texts ordered by tip_id in one document."""
     tips = region_tip_rows(spark, tables_dir, state).select("tip_id", "business_id", "text")
@@ -265,6 +270,11 @@ VOCABULARY_TOKENS_SQL = VOCABULARY_TOKENS_BODY_SQL + "done AS (SELECT 1)\nSELECT
 BUSINESS_TOKEN_LISTS_SQL = VOCABULARY_TOKENS_BODY_SQL + """done AS (SELECT 1)
 SELECT business_id, list(token ORDER BY tip_id, pos) AS tokens FROM vtoks GROUP BY business_id"""
 
+BUSINESS_TOKEN_PIECES_SQL = VOCABULARY_TOKENS_BODY_SQL + """placed AS (
+  SELECT *, CAST((row_number() OVER (PARTITION BY business_id ORDER BY tip_id, pos) - 1) // 1000 AS INTEGER) AS piece
+  FROM vtoks)
+SELECT business_id, piece, list(token ORDER BY tip_id, pos) AS tokens FROM placed GROUP BY business_id, piece"""
+
 BUSINESS_TIP_TEXT_SQL = "WITH " + DISTINCT_TIPS_SQL + """done AS (SELECT 1)
 SELECT business_id, string_agg(text, ' ' ORDER BY tip_id) AS text, count(*) AS n_tips
 FROM rtips WHERE text IS NOT NULL GROUP BY business_id"""

@@ -217,3 +217,41 @@ def test_hash_split_and_holdout_ignore_partitioning(spark):
         b = {r["business_id"]: r["part"] for r in split(df.repartition(9)).collect()}
         assert a == b and len(a) == 2000
     assert sum(1 for p in a.values() if p == "test") == 137
+
+
+def test_token_pieces_join_to_the_token_list(spark):
+    from ratinglab.operators.tips import token_lists, token_pieces
+    # made-up tokens; one business needs three pieces
+    rows = [("hot", t, p, f"w{(7 * t + p) % 50}") for t in range(230) for p in range(10)] + [("small", 900, 0, "crust")]
+    tokens = spark.createDataFrame(rows, "business_id string, tip_id long, pos int, token string").repartition(5)
+    pieces = token_pieces(tokens).orderBy("business_id", "piece").collect()
+    assert [(p.business_id, p.piece, len(p.tokens)) for p in pieces] == [
+        ("hot", 0, 1000), ("hot", 1, 1000), ("hot", 2, 300), ("small", 0, 1)]
+    lists = {r.business_id: r.tokens for r in token_lists(tokens).collect()}
+    assert lists["hot"] == sum((p.tokens for p in pieces if p.business_id == "hot"), [])
+
+
+def test_seeded_hash_of_a_known_id(spark):
+    from ratinglab.functions.hashing import seeded_hash
+    row = spark.createDataFrame([("b000004",)], "id string").select(seeded_hash("id").alias("h")).first()
+    assert row.h == 291270982
+
+
+def test_noun_tokens_of_made_up_tips(spark):
+    from ratinglab.operators.tips import noun_tokens, tip_tokens
+    # made-up tips: punctuation and inner line breaks keep a token from being a noun
+    tips = spark.createDataFrame([(1, "the wait wait, was"), (2, "crust\nwait Wait")], "tip_id long, text string")
+    lexicon = spark.createDataFrame([("wait", "NN"), ("the", "DT"), ("was", "VBD")], "word string, tag string")
+    found = noun_tokens(tip_tokens(tips), lexicon).orderBy("tip_id", "pos").collect()
+    assert [(r.tip_id, r.pos, r.token) for r in found][0] == (1, 1, "wait")
+    assert all("\n" not in r.token and "," not in r.token for r in found)
+
+
+def test_sinks_refuse_an_existing_target(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from ratinglab.sources.sinks import sink_parquet
+    sink_parquet(spark.range(3), f"{scratch}/rows")
+    with pytest.raises(AnalysisException):
+        sink_parquet(spark.range(5), f"{scratch}/rows")
+    assert spark.read.parquet(f"{scratch}/rows").count() == 3

@@ -4,11 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2VecModel
+from pyspark.sql import functions as F
 
+from ratinglab.operators import embeddings as emb
 from ratinglab.operators import forest as rf
 from ratinglab.plans import business as B
 from ratinglab.plans import models as M
 from ratinglab.plans import tips as T
+from ratinglab.schemas import BUSINESS_SCHEMA
 from tests.oracle_check import duck
 
 
@@ -94,11 +98,37 @@ def test_forest_score_region_covers_target(spark, sf_dir):
     assert all(lo <= r["prediction"] <= hi for r in rows)
 
 
-def test_strategy_ranking_is_a_ranking(spark, sf_dir):
+def test_combinations_are_shared_and_ranked(spark, sf_dir):
     rows = M.strategy_ranking(spark, sf_dir).orderBy("rank").collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
-    preds = [r["predicted_stars"] for r in rows]
-    assert preds == sorted(preds, reverse=True)
+    expected = [r["expected_stars"] for r in rows]
+    assert expected == sorted(expected, reverse=True)
+    assert max(r["n_businesses"] for r in rows) > 20
+
+
+def test_the_better_combination_ranks_first(spark, scratch):
+    # made-up listings: only bakeries with a terrace do well
+    kinds = ["Bakery", "Bar", "Gym"]
+    rows = [(f"b{i}", "PA", 5.0 if i % 3 == 0 and i % 2 == 0 else 3.0 + i % 5 / 10, [kinds[i % 3]],
+             [f"Terrace: {i % 2 == 0}", f"Wifi: {i % 7 < 3}"]) for i in range(600)]
+    listings = spark.createDataFrame(rows, "business_id string, state string, stars double, "
+                                           "categories array<string>, attributes array<string>")
+    listings.select([F.col(f.name) if f.name in listings.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                     for f in BUSINESS_SCHEMA]).write.parquet(f"{scratch}/businesses.parquet")
+    best = M.strategy_ranking(spark, scratch).orderBy("rank").first()
+    assert (best.category, best.key, best.value, best.n_businesses) == ("Bakery", "Terrace", 1, 100)
+
+
+def test_tip_vectors_are_means_of_the_saved_word_vectors(spark, sf_dir):
+    result = M.tip_features_job(spark, sf_dir)
+    words = {r["word"]: np.array(r["vector"]) for r in
+             emb.word_vectors(Word2VecModel.load(f"{result.path}/embedding_model")).collect()}
+    lists = {r["business_id"]: r["tokens"] for r in T.business_token_lists(spark, sf_dir).collect()}
+    vectors = {r["business_id"]: r["vector"] for r in result.rows.collect()}
+    for business, tokens in lists.items():
+        assert np.allclose(vectors[business], np.mean([words[t] for t in tokens], axis=0))
+    again = {r["business_id"]: r["vector"] for r in M.tip_features(spark, sf_dir).collect()}
+    assert all(np.allclose(again[b], v, rtol=1e-9) for b, v in vectors.items())
 
 
 def test_forest_feature_importance_names_every_slot(spark, sf_dir):

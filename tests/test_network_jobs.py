@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ratinglab.operators import network as net
+from ratinglab.operators.sampling import minibatches
 from ratinglab.plans import network as P
 from tests.oracle_check import assert_same
 
@@ -79,13 +80,45 @@ def test_resume_equals_uninterrupted(spark, sf_dir):
         assert rv == pytest.approx(v, rel=1e-9, abs=1e-15)
 
 
-def test_several_shards_still_learn(spark, sf_dir):
-    train = P.split_rows(P.examples(spark, sf_dir), "train")
-    batches = P.batched_train_rows(train, shards=3)
-    state = net.train(batches, net.NetworkState.initial(), epochs=20)
-    _, y = _numpy_examples(spark, sf_dir)
-    assert len(state.losses) == 20
-    assert state.losses[-1] < state.losses[0] and state.losses[-1] < np.var(y)
+def test_one_shard_follows_the_sequential_schedule(spark):
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(250, 3)), rng.normal(size=250)
+    rows = spark.createDataFrame([(i, x[i].tolist(), float(y[i])) for i in range(250)],
+                                 "example_id long, features array<double>, label double")
+    start = net.NetworkState.initial(3, 2)
+    trained = net.train(rows, start, epochs=3, iterations=2, shards=1)
+
+    order = {r.example_id: (r.batch, r.batch_pos) for r in minibatches(rows, shards=1).collect()}
+    ids = sorted(order, key=order.get)
+    expected = start
+    for _ in range(3):
+        for batch in (ids[:100], ids[100:200], ids[200:]):
+            for _ in range(2):
+                a = np.tanh(x[batch] @ expected.w1 + expected.b1)
+                e = 2 * (a @ expected.w2 + expected.b2 - y[batch]) / len(batch)
+                d = np.outer(e, expected.w2) * (1 - a ** 2)
+                grad = np.concatenate([(x[batch].T @ d).ravel(), d.sum(axis=0), a.T @ e, [e.sum()]])
+                expected = net.momentum_step(expected, grad)
+    assert np.allclose(trained.flat(), expected.flat(), rtol=1e-9)
+    assert np.allclose(trained.velocity, expected.velocity, rtol=1e-9, atol=1e-12)
+    final = np.tanh(x @ expected.w1 + expected.b1) @ expected.w2 + expected.b2
+    assert len(trained.losses) == 3 and trained.losses[-1] == pytest.approx(np.mean((final - y) ** 2))
+
+
+def test_checkpoints_change_no_weight(spark, sf_dir, scratch):
+    often = P.train_network(spark, sf_dir, 4, checkpoint_path=f"{scratch}/often", checkpoint_every=1)
+    seldom = P.train_network(spark, sf_dir, 4, checkpoint_path=f"{scratch}/seldom", checkpoint_every=3)
+    assert (often.flat() == seldom.flat()).all() and often.losses == seldom.losses
+
+
+def test_prediction_of_a_row_worked_by_hand(spark):
+    # only input 1 is set: W[1][j] = ((7 + 3j) mod 11 - 5) / 50
+    rows = spark.createDataFrame([(1, [0.0, 2.0] + [0.0] * 57), (2, None)], "id int, features array<double>")
+    found = {r.id: r.prediction for r in net.predict(P.fixed_network(), rows).collect()}
+    hidden = [2 * w / 50 + b / 100 for w, b in zip([2, 5, -3, 0, 3, -5, -2, 1, 4, -4], range(-5, 5))]
+    outputs = [-0.3, 0.2, 0.0, -0.2, 0.3, 0.1, -0.1, -0.3, 0.2, 0.0]
+    assert found[1] == pytest.approx(3 + sum(v * np.tanh(h) for v, h in zip(outputs, hidden)))
+    assert found[2] is None
 
 
 def test_regression_job_resumes_from_its_checkpoints(spark, sf_dir, scratch):

@@ -16,6 +16,7 @@ CASES = [
     (P.sink_nouns_text, P.SINK_NOUNS_TEXT_SQL),
     (P.vocabulary_tokens, P.VOCABULARY_TOKENS_SQL),
     (P.business_token_lists, P.BUSINESS_TOKEN_LISTS_SQL),
+    (P.business_token_pieces, P.BUSINESS_TOKEN_PIECES_SQL),
     (P.business_tip_text, P.BUSINESS_TIP_TEXT_SQL),
     (P.tip_vectors_fixed, P.TIP_VECTORS_FIXED_SQL),
     (P.tip_vectors_all_fixed, P.TIP_VECTORS_ALL_FIXED_SQL),
