@@ -1,4 +1,4 @@
-"""Learned word embeddings (MLlib Word2Vec) for category lists and tip nouns.
+"""Learned word embeddings (MLlib Word2Vec) for category lists.
 
 Sentences are sorted by a key before fitting so that a rerun with the same seed sees the same
 sentence order. MLlib trains each partition separately and averages, so the partition count is part

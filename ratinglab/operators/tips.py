@@ -23,7 +23,7 @@ from ratinglab.operators.ranking import global_rank, position_within, top_ranked
 MAX_LEXICON_ROWS = 1_000_000
 MAX_ID_SET_ROWS = 2_000_000
 MAX_VECTOR_ROWS = 500_000
-#: the embedding trainer reads at most this many words of a sentence at once
+#: bounds the rows of token pieces, however many tips a business has
 PIECE_TOKENS = 1000
 
 

@@ -2,7 +2,7 @@
 
 * ``business_features``: Word2Vec category embedding (20 slots) + attribute slot sums, saved with
   the slot layout and the embedding so new data is encoded the same way.
-* ``tip_features``: Word2Vec on the region's vocabulary tokens (30 slots), one mean vector per
+* ``tip_features``: vectors learned from the region's vocabulary tokens (30 slots), one mean vector per
   business.
 * ``forest_regression`` and friends: a random forest on those rows, scored on a hash split, its
   nodes as a table, an indexed variant, scoring another region, and ranking combinations of
@@ -29,6 +29,7 @@ from ratinglab.operators import features as feats
 from ratinglab.operators import forest as rf
 from ratinglab.operators import sampling
 from ratinglab.operators import tips as tp
+from ratinglab.operators.context_vectors import fit_context_vectors
 from ratinglab.operators.ranking import global_rank
 from ratinglab.plans import business as bplans
 from ratinglab.plans import tips as tplans
@@ -105,18 +106,17 @@ def category_embeddings(spark: SparkSession, tables_dir: str, state: str = DEFAU
 
 # ---------------------------------------------------------------- tip features
 
-def tip_features_job(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, seed: int = SEED,
+def tip_features_job(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                      out_path: str | None = None) -> JobResult:
     """Learn 30-slot noun vectors from the region's tips and write each business's mean vector. A
-    business's tokens are one sentence, cut only where it is longer than the trainer reads at once."""
+    business's tokens are one sentence, cut every 1000 tokens."""
     path = out_path or new_output_path(spark, "tip_features")
     tokens = tplans.region_vocabulary_tokens(spark, tables_dir, state).persist()
     try:
-        model = emb.fit_embeddings(tp.token_pieces(tokens), "tokens", feats.TIP_DIM, ["business_id", "piece"], seed)
-        vectors = tp.mean_token_vectors(tp.token_counts(tokens),
-                                        emb.word_vectors(model).withColumnRenamed("word", "token"), feats.TIP_DIM)
+        words = fit_context_vectors(tp.token_pieces(tokens), "tokens", feats.TIP_DIM)
+        vectors = tp.mean_token_vectors(tp.token_counts(tokens), words.withColumnRenamed("word", "token"), feats.TIP_DIM)
         sinks.sink_parquet(vectors.select("business_id", "vector"), f"{path}/vectors")
-        model.save(f"{path}/embedding_model")
+        sinks.sink_parquet(words, f"{path}/embedding")
     finally:
         tokens.unpersist()
     written = spark.read.parquet(f"{path}/vectors")

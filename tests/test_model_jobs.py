@@ -4,11 +4,10 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import functions as F
 
-from ratinglab.operators import embeddings as emb
 from ratinglab.operators import forest as rf
+from ratinglab.operators.context_vectors import fit_context_vectors
 from ratinglab.plans import business as B
 from ratinglab.plans import models as M
 from ratinglab.plans import tips as T
@@ -122,13 +121,27 @@ def test_the_better_combination_ranks_first(spark, scratch):
 def test_tip_vectors_are_means_of_the_saved_word_vectors(spark, sf_dir):
     result = M.tip_features_job(spark, sf_dir)
     words = {r["word"]: np.array(r["vector"]) for r in
-             emb.word_vectors(Word2VecModel.load(f"{result.path}/embedding_model")).collect()}
+             spark.read.parquet(f"{result.path}/embedding").collect()}
     lists = {r["business_id"]: r["tokens"] for r in T.business_token_lists(spark, sf_dir).collect()}
     vectors = {r["business_id"]: r["vector"] for r in result.rows.collect()}
     for business, tokens in lists.items():
         assert np.allclose(vectors[business], np.mean([words[t] for t in tokens], axis=0))
     again = {r["business_id"]: r["vector"] for r in M.tip_features(spark, sf_dir).collect()}
-    assert all(np.allclose(again[b], v, rtol=1e-9) for b, v in vectors.items())
+    assert again == vectors
+
+
+def test_words_in_like_company_get_like_vectors(spark):
+    # made-up lists: tea and coffee share their neighbours, nails has others
+    lists = [["tea", "cup", "cake"], ["coffee", "cup", "cake"], ["nails", "hammer", "wood"], ["saw", "hammer", "wood"]]
+    rows = spark.createDataFrame([(words,) for words in lists * 20] + [([None, "alone"],), ([],), (None,)], "w array<string>")
+    vectors = {r.word: np.array(r.vector) for r in fit_context_vectors(rows, "w", 200).collect()}
+    assert set(vectors) == {w for words in lists for w in words} | {"alone"}
+
+    def cosine(a, b):
+        return vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+
+    assert cosine("tea", "coffee") > cosine("tea", "nails") + 0.2
+    assert fit_context_vectors(rows.limit(0), "w", 5).count() == 0
 
 
 def test_forest_feature_importance_names_every_slot(spark, sf_dir):
