@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import (byte_bpe, code_search, language, packing, quality, sharding, simhash, token_shards,
-                           url_policy, vector_dedup)
+                           toxicity, url_policy, vector_codes, vector_dedup)
 from ratinglab.llm.tokens import read_file, tokenizer_file
 from ratinglab.session import new_output_path
 from ratinglab.sources.tables import table_path
@@ -103,3 +103,20 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(read(spark, tables_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error and that of all embeddings with its label."""
+    coded, books = vector_codes.compress_vectors(read(spark, tables_dir, "embeddings"))
+    return vector_codes.with_label_totals(coded).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.digest_of(books)).alias("codebooks_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out of fitting."""
+    docs = read(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read(spark, tables_dir, "labels").where(fold(5) != 0))
+    score = toxicity.toxicity_score(docs, "text", model)
+    return docs.select("doc_id", (fold(5) == 0).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.CUT).cast("int"))
