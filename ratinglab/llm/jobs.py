@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import (byte_bpe, code_search, language, packing, quality, sharding, simhash, token_shards,
-                           toxicity, url_policy, vector_codes, vector_dedup)
+from ratinglab.llm import (byte_bpe, code_search, language, lexical_search, packing, quality, sharding, simhash,
+                           token_shards, toxicity, url_policy, vector_codes, vector_dedup)
 from ratinglab.llm.tokens import read_file, tokenizer_file
 from ratinglab.session import new_output_path
 from ratinglab.sources.tables import table_path
@@ -120,3 +120,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = toxicity.toxicity_score(docs, "text", model)
     return docs.select("doc_id", (fold(5) == 0).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= toxicity.CUT).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical_search.best_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

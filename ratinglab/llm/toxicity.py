@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.llm.terms import terms
+
 CUT = 0.5
 WINDOW_BYTES = 48
 DICTIONARY_BYTES = 1 << 16
@@ -28,13 +30,11 @@ SAMPLE_BYTES = 256
 TAIL = bytes(range(128, 176))
 LONGEST = WINDOW_BYTES + len(TAIL) + 24
 REMEMBERED = 500_000
-#: A-Z to lower case, other ASCII but digits to spaces
-FOLDED = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def windows(text: str | None) -> set[bytes]:
     """The different words of the whole text, lower-cased, with a space around; long ones in pieces."""
-    words = set((text or "").encode("utf-8", "surrogatepass").translate(FOLDED).split())
+    words = set(terms(text))
     for word in [w for w in words if len(w) > WINDOW_BYTES - 2]:
         words.discard(word)
         words.update(word[at:at + WINDOW_BYTES - 2] for at in range(0, len(word), WINDOW_BYTES - 2))
@@ -43,7 +43,7 @@ def windows(text: str | None) -> set[bytes]:
 
 def train_dictionary(texts: Iterable[str], size: int = DICTIONARY_BYTES) -> bytes:
     """A dictionary of ``texts``; of the texts themselves if they are too few to choose from."""
-    folded = [b" " + b" ".join(t.encode("utf-8", "surrogatepass").translate(FOLDED).split()) + b" " for t in texts]
+    folded = [b" " + b" ".join(terms(t)) + b" " for t in texts]
     samples = [t[at:at + SAMPLE_BYTES] for t in folded for at in range(0, len(t), SAMPLE_BYTES)]
     try:
         content = zstandard.train_dictionary(size, [s for s in samples if len(s) > 8], k=10, d=6).as_bytes()
