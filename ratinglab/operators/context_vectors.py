@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.vectors import array_from_slots, hashed_word_vector, slot_sums
+from ratinglab.functions.vectors import array_from_slots, hashed_word_vector, slot_sums, zeros
 from ratinglab.operators.joins import broadcast_if_small
 from ratinglab.session import shared_dir
 
@@ -54,3 +54,17 @@ def fit_context_vectors(sentences: DataFrame, words_col: str, size: int, window:
                 .withColumn("weight", F.rint(F.greatest(information, F.lit(0.0)) * WEIGHT_STEPS) / WEIGHT_STEPS))
     summed = weighted.groupBy("word").agg(*slot_sums("vector", size, F.col("weight")))
     return summed.select("word", array_from_slots(size).alias("vector")).checkpoint(eager=True)
+
+
+def embed_lists(rows: DataFrame, words_col: str, vectors: DataFrame, size: int, out_col: str,
+                key: str = "business_id") -> DataFrame:
+    """``rows`` with ``out_col``: the mean vector of the list's words, repeats counted.
+
+    Words without a vector count as zeros but stay in the divisor; nulls don't count. Lists without a word,
+    and null lists, give zeros. ``key`` is unique in ``rows``.
+    """
+    words = rows.select(key, F.explode(words_col).alias("word")).where("word is not null")
+    known = words.join(broadcast_if_small(vectors, MAX_VECTOR_ROWS, materialize=False), "word", "left")
+    means = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *slot_sums("vector", size)).select(
+        key, F.transform(array_from_slots(size), lambda s: F.coalesce(s, F.lit(0.0)) / F.col("_n")).alias(out_col))
+    return rows.join(means, key, "left").withColumn(out_col, F.coalesce(out_col, zeros(size)))

@@ -1,6 +1,6 @@
 """Learned features and forest jobs.
 
-* ``business_features``: Word2Vec category embedding (20 slots) + attribute slot sums, saved with
+* ``business_features``: learned category embedding (20 slots) + attribute slot sums, saved with
   the slot layout and the embedding so new data is encoded the same way.
 * ``tip_features``: vectors learned from the region's vocabulary tokens (30 slots), one mean vector per
   business.
@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +23,12 @@ from pyspark.sql import functions as F
 from ratinglab.functions.attributes import encode_value, row_key
 from ratinglab.operators import attributes as attrs
 from ratinglab.operators import businesses as biz
-from ratinglab.operators import embeddings as emb
 from ratinglab.operators import features as feats
 from ratinglab.operators import forest as rf
+from ratinglab.operators import forest_advice as advice
 from ratinglab.operators import sampling
 from ratinglab.operators import tips as tp
-from ratinglab.operators.context_vectors import fit_context_vectors
+from ratinglab.operators.context_vectors import embed_lists, fit_context_vectors
 from ratinglab.operators.ranking import global_rank
 from ratinglab.plans import business as bplans
 from ratinglab.plans import tips as tplans
@@ -46,20 +45,21 @@ PRIOR_LISTINGS = 10.0
 
 # ---------------------------------------------------------------- business features
 
-def learned_feature_rows(businesses: DataFrame, state: str | None = DEFAULT_STATE, seed: int = SEED):
-    """(rows, embedding model, layout): labelled rows with a learned category embedding.
+def learned_feature_rows(businesses: DataFrame, state: str | None = DEFAULT_STATE):
+    """(rows, category vectors, layout): labelled rows with a learned category embedding.
 
     The embedding is trained on the category lists of every eligible business, including those
     later dropped for missing stars or attributes, so all of the region's vocabulary is known.
     """
     shared_dir(businesses.sparkSession)
     eligible = biz.eligible_businesses(businesses, state).checkpoint(eager=True)
-    model = emb.fit_embeddings(eligible, "categories", feats.CATEGORY_DIM, ["business_id"], seed)
+    vectors = fit_context_vectors(eligible, "categories", feats.CATEGORY_DIM)
     arrays, layout = bplans.region_attribute_arrays(businesses, state, eligible=eligible)
-    labelled = emb.embed_lists(model, arrays.where(F.col("stars").isNotNull()), "categories", "_category_vector")
+    labelled = embed_lists(arrays.where(F.col("stars").isNotNull()), "categories", vectors, feats.CATEGORY_DIM,
+                           "_category_vector")
     rows = labelled.select("business_id", F.col("stars").alias("label"),
                            feats.assemble(F.col("_category_vector"), feats.as_doubles("attr_values")).alias("features"))
-    return rows, model, layout
+    return rows, vectors, layout
 
 
 @dataclass
@@ -69,19 +69,18 @@ class FeatureSet:
     path: str
     rows: DataFrame
     layout: attrs.FeatureLayout
-    embedding: Word2VecModel
+    embedding: DataFrame
 
 
 def business_features_job(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
-                          seed: int = SEED, out_path: str | None = None) -> JobResult:
+                          out_path: str | None = None) -> JobResult:
     """Write the region's labelled rows as Parquet (failing if the target exists), with the slot
     layout and the embedding beside them; report the row count."""
     path = out_path or new_output_path(spark, "business_features")
-    rows, model, layout = learned_feature_rows(read_businesses(spark, tables_dir), state, seed)
+    rows, vectors, layout = learned_feature_rows(read_businesses(spark, tables_dir), state)
     sinks.sink_parquet(rows, f"{path}/rows")
     layout.save(spark, f"{path}/layout")
-    model.save(f"{path}/embedding_model")
-    sinks.sink_parquet(emb.word_vectors(model), f"{path}/embedding")
+    sinks.sink_parquet(vectors, f"{path}/embedding")
     written = spark.read.parquet(f"{path}/rows")
     return JobResult(written, path, report("business_features", rows=written.count(), slots=layout.size))
 
@@ -89,19 +88,17 @@ def business_features_job(spark: SparkSession, tables_dir: str, state: str = DEF
 def load_feature_set(spark: SparkSession, path: str) -> FeatureSet:
     return FeatureSet(path, spark.read.parquet(f"{path}/rows"),
                       attrs.FeatureLayout.load(spark, f"{path}/layout"),
-                      Word2VecModel.load(f"{path}/embedding_model"))
+                      spark.read.parquet(f"{path}/embedding"))
 
 
 def business_features(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     return business_features_job(spark, tables_dir, state).rows
 
 
-def category_embeddings(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
-                        seed: int = SEED) -> DataFrame:
+def category_embeddings(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """A 20-slot vector for every category string of the region's eligible businesses."""
     eligible = biz.eligible_businesses(read_businesses(spark, tables_dir), state)
-    model = emb.fit_embeddings(eligible, "categories", feats.CATEGORY_DIM, ["business_id"], seed)
-    return emb.word_vectors(model)
+    return fit_context_vectors(eligible, "categories", feats.CATEGORY_DIM)
 
 
 # ---------------------------------------------------------------- tip features
@@ -150,7 +147,7 @@ def forest_regression_job(spark: SparkSession, tables_dir: str, state: str = DEF
     """Fit the forest on the train share, predict the test share; write the predictions as one
     CSV with header ``prediction,label``, the model and its printed trees; report test RMSE."""
     path = out_path or new_output_path(spark, "forest_regression")
-    features = business_features_job(spark, tables_dir, state, seed, f"{path}/features")
+    features = business_features_job(spark, tables_dir, state, f"{path}/features")
     train, test = split_rows(features.rows)
     model = rf.fit_forest(train, seed)
     model.save(f"{path}/model")
@@ -192,7 +189,7 @@ def forest_cross_validation(spark: SparkSession, tables_dir: str, state: str = D
     """Test RMSE of the forest over ``folds`` folds cut by the seeded id hash (fold = h(id) mod
     folds): its mean and spread, a steadier error figure than one 30% split. Each fold's forest
     is an ordinary distributed fit (MLlib ``CrossValidator`` with a fold column)."""
-    rows = business_features_job(spark, tables_dir, state, seed).rows
+    rows = business_features_job(spark, tables_dir, state).rows
     staged = rf.with_vector(rf.canonical_order(rows)).withColumn(
         "fold", (sampling.hash_of("business_id") % folds).cast("int"))
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
@@ -208,7 +205,7 @@ def forest_indexed_regression(spark: SparkSession, tables_dir: str, state: str =
     """The forest on features whose low-cardinality slots are indexed as categories; the
     indexer sees train rows only and gives unseen test values an extra index."""
     path = new_output_path(spark, "forest_indexed_regression")
-    features = business_features_job(spark, tables_dir, state, seed, f"{path}/features")
+    features = business_features_job(spark, tables_dir, state, f"{path}/features")
     train, test = split_rows(features.rows)
     model = rf.fit_indexed_forest(train, max_categories, seed)
     predictions = model.transform(rf.with_vector(test)).select("business_id", "label", "prediction")
@@ -223,7 +220,7 @@ def encode_region(businesses: DataFrame, feature_set: FeatureSet, state: str | N
     """Features of every eligible business of ``state`` under a saved layout and embedding."""
     group = ["business_id", "categories"] + (extra or [])
     arrays = bplans.encode_with_layout(businesses, feature_set.layout, state, group)
-    embedded = emb.embed_lists(feature_set.embedding, arrays, "categories", "_category_vector")
+    embedded = embed_lists(arrays, "categories", feature_set.embedding, feats.CATEGORY_DIM, "_category_vector")
     return embedded.withColumn("features", feats.assemble(F.col("_category_vector"),
                                                           feats.as_doubles("attr_values")))
 
@@ -234,7 +231,7 @@ def forest_score_region_job(spark: SparkSession, tables_dir: str, train_state: s
     """Fit on every row of the training region, save model, embedding and layout, load them
     back, and score the target region's businesses."""
     path = out_path or new_output_path(spark, "forest_score_region")
-    business_features_job(spark, tables_dir, train_state, seed, f"{path}/features")
+    business_features_job(spark, tables_dir, train_state, f"{path}/features")
     features = load_feature_set(spark, f"{path}/features")
     rf.fit_forest(features.rows, seed).save(f"{path}/model")
     model = RandomForestRegressionModel.load(f"{path}/model")
@@ -285,7 +282,19 @@ def rank_combinations(listings: DataFrame, predictions: DataFrame, prior: float
 
 def strategy_ranking(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, seed: int = SEED) -> DataFrame:
     """Which category, opened with which attribute, would likely be rated best in the region."""
-    rows = business_features_job(spark, tables_dir, state, seed).rows
+    rows = business_features_job(spark, tables_dir, state).rows
     path = new_output_path(spark, "unseen_predictions")
     sinks.sink_parquet(unseen_predictions(rows, seed=seed), path)
     return rank_combinations(biz.eligible_businesses(read_businesses(spark, tables_dir), state), spark.read.parquet(path))
+
+
+def best_attribute_change(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, seed: int = SEED) -> DataFrame:
+    """For each listing of the region, the one attribute value whose change would raise its predicted stars most."""
+    result = forest_regression_job(spark, tables_dir, state, seed)
+    features = load_feature_set(spark, f"{result.path}/features")
+    trees = advice.Trees.of(rf.node_table(f"{result.path}/model", spark))
+    slots = range(feats.CATEGORY_DIM, feats.CATEGORY_DIM + features.layout.size)
+    changes = advice.best_change(features.rows, trees, slots)
+    return changes.select("business_id", "current", F.get(features.layout.key_array(), F.col("slot") - slots.start).alias("key"),
+                          F.col("old_value").cast("long").alias("old_value"), F.col("new_value").cast("long").alias("new_value"),
+                          "predicted", (F.col("predicted") - F.col("current")).alias("gain"))

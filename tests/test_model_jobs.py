@@ -4,14 +4,18 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from ratinglab.operators import forest as rf
+from ratinglab.operators import forest_advice as advice
 from ratinglab.operators.context_vectors import fit_context_vectors
 from ratinglab.plans import business as B
 from ratinglab.plans import models as M
 from ratinglab.plans import tips as T
 from ratinglab.schemas import BUSINESS_SCHEMA
+from tests.conftest import data_root
 from tests.oracle_check import duck
 
 
@@ -58,6 +62,13 @@ def test_combined_features_extend_by_thirty(spark, sf_dir):
         assert len(r["features"]) == len(base[r["business_id"]]["features"]) + 30
 
 
+def test_forest_beats_the_mean_on_enough_listings(spark):
+    """A few dozen test rows are too few to promise it."""
+    result = M.forest_regression_job(spark, f"{data_root()}/sf0.1")
+    labels = np.array([r["label"] for r in result.rows.collect()])
+    assert len(labels) > 300 and result.report["rmse"] < labels.std()
+
+
 def test_forest_regression_laws(spark, sf_dir):
     result = M.forest_regression_job(spark, sf_dir)
     rows = result.rows.collect()
@@ -68,7 +79,6 @@ def test_forest_regression_laws(spark, sf_dir):
     assert len(rows) == len(test_labels)
     preds = np.array([r["prediction"] for r in rows])
     assert np.isfinite(preds).all() and preds.min() >= min(labels) and preds.max() <= max(labels)
-    assert result.report["rmse"] < np.std(test_labels)
     csv = spark.read.option("header", True).csv(f"{result.path}/predictions_csv")
     assert csv.columns == ["prediction", "label"] and csv.count() == len(rows)
 
@@ -175,8 +185,8 @@ def test_forest_node_table_reproduces_predictions(spark, sf_dir):
         assert np.mean([walk(t, x) for t in trees.values()]) == pytest.approx(row["prediction"], rel=1e-9)
 
 
-def test_forest_indexed_regression_beats_the_mean(spark, sf_dir):
-    rows = M.forest_indexed_regression(spark, sf_dir).collect()
+def test_forest_indexed_regression_beats_the_mean(spark):
+    rows = M.forest_indexed_regression(spark, f"{data_root()}/sf0.1").collect()
     labels = np.array([r["label"] for r in rows])
     preds = np.array([r["prediction"] for r in rows])
     assert np.sqrt(np.mean((preds - labels) ** 2)) < np.std(labels)
@@ -247,3 +257,37 @@ def test_forests_agree_whatever_the_upstream_layout(spark):
     fits = [rf.fit_forest(rows.repartition(n)) for n in (3, 11)]
     one, other = ({r.business_id: r.prediction for r in rf.predict_forest(f, rows.limit(2000)).collect()} for f in fits)
     assert one == other
+
+
+def test_best_change_equals_trying_every_value(spark, sf_dir):
+    result = M.forest_regression_job(spark, sf_dir)
+    features = M.load_feature_set(spark, f"{result.path}/features")
+    model = RandomForestRegressionModel.load(f"{result.path}/model")
+    rows = {r["business_id"]: r["features"] for r in features.rows.collect()}
+    slots = range(20, 20 + features.layout.size)
+    values = {s: sorted({f[s] for f in rows.values()}) for s in slots}
+    tried = {i: (model.predict(Vectors.dense(f)), None, None) for i, f in list(rows.items())[:12]}
+    for i, (current, _, _) in tried.items():
+        best = (current, None, None)
+        for s in slots:
+            for v in values[s]:
+                if v != rows[i][s] and (p := model.predict(Vectors.dense(rows[i][:s] + [v] + rows[i][s + 1:]))) > best[0]:
+                    best = (p, features.layout.keys[s - 20], int(v))
+        tried[i] = (current, *best)
+    advised = {r["business_id"]: r for r in M.best_attribute_change(spark, sf_dir).collect()}
+    assert set(advised) == set(rows)
+    for i, (current, predicted, key, new) in tried.items():
+        r = advised[i]
+        assert (r["current"], r["predicted"], r["key"], r["new_value"]) == (current, predicted, key, new)
+        assert r["gain"] == r["predicted"] - r["current"] >= 0 and r["new_value"] != r["old_value"] or r["key"] is None
+
+
+def test_ties_go_to_the_lowest_slot_and_value(spark):
+    nodes = spark.createDataFrame(
+        [(t, *n) for t, slot in enumerate([0, 1]) for n in
+         [(0, slot, 1.5, 1, 2, 0.0), (1, None, None, -1, -1, 1.0), (2, None, None, -1, -1, 3.0)]],
+        "tree int, node int, feature int, threshold double, left_child int, right_child int, prediction double")
+    rows = spark.createDataFrame([("a", [0.0, 0.0]), ("b", [3.0, 2.0]), ("c", [2.0, 0.0])],
+                                 "business_id string, features array<double>")
+    found = {r[0]: tuple(r)[1:] for r in advice.best_change(rows, advice.Trees.of(nodes), range(2)).collect()}
+    assert found == {"a": (1.0, 0, 0.0, 2.0, 2.0), "b": (3.0, None, None, None, 3.0), "c": (2.0, 1, 0.0, 2.0, 3.0)}
