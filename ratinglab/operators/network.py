@@ -18,9 +18,11 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,26 +212,38 @@ def momentum_step(state: NetworkState, grad: np.ndarray, lr: float = LEARNING_RA
 
 # ---------------------------------------------------------------- minibatch training
 
-def _minibatches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(inputs, labels) of every ``size`` consecutive rows; the last may be shorter."""
-    x, y = None, None
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        more_x, more_y = _matrix(batch.column("features")), batch.column("label").to_numpy()
-        x, y = (more_x, more_y) if x is None else (np.concatenate([x, more_x]), np.concatenate([y, more_y]))
-        whole = len(y) // size * size
-        for start in range(0, whole, size):
-            yield x[start:start + size], y[start:start + size]
-        x, y = x[whole:], y[whole:]
-    if y is not None and len(y):
-        yield x, y
-
-
-def _epoch(start: NetworkState, lr: float, momentum: float, iterations: int, batch_size: int):
-    """mapInArrow function: one epoch over a shard from ``start``, with the loss that ``start`` had on it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _minibatches(size: int):
+    """mapInArrow function: inputs and labels of every ``size`` consecutive rows as bytes; the last may be shorter."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(x: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"inputs": [x.astype("<f8").tobytes()], "labels": [y.astype("<f8").tobytes()]})
+
+        x, y = None, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            more_x, more_y = _matrix(batch.column("features")), batch.column("label").to_numpy()
+            x, y = (more_x, more_y) if x is None else (np.concatenate([x, more_x]), np.concatenate([y, more_y]))
+            whole = len(y) // size * size
+            for start in range(0, whole, size):
+                yield packed(x[start:start + size], y[start:start + size])
+            x, y = x[whole:], y[whole:]
+        if y is not None and len(y):
+            yield packed(x, y)
+
+    return cut
+
+
+def _epoch(start: NetworkState, lr: float, momentum: float, iterations: int):
+    """mapPartitions function: an epoch from ``start`` over the minibatches of each shard of a task. Gives the
+    shard, its rows, the loss that ``start`` had on them, weights and velocities."""
+
+    def run(minibatches: Iterator[tuple[int, bytes, bytes]]) -> Iterator[tuple[int, int, float, np.ndarray, np.ndarray]]:
+        for shard, own in groupby(minibatches, lambda batch: batch[0]):
+            yield shard, *one_shard(own)
+
+    def one_shard(minibatches: Iterator[tuple[int, bytes, bytes]]) -> tuple[int, float, np.ndarray, np.ndarray]:
         state, loss, n = start, 0.0, 0
         k = start.n_in * start.n_hidden + start.n_hidden
         w, v = start.flat(), start.velocity.copy()
@@ -237,7 +251,9 @@ def _epoch(start: NetworkState, lr: float, momentum: float, iterations: int, bat
         # a trailing input of 1 makes hidden weights and biases, which lie side by side, one matrix
         w1, w2 = w[:k].reshape(start.n_in + 1, -1), w[k:-1]
         g1, g2 = g[:k].reshape(start.n_in + 1, -1), g[k:-1]
-        for x, y in _minibatches(batches, batch_size):
+        for _, inputs, labels in minibatches:
+            y = np.frombuffer(labels, "<f8")
+            x = np.frombuffer(inputs, "<f8").reshape(len(y), -1)
             error = np.tanh(x @ state.w1 + state.b1) @ state.w2 + state.b2 - y
             loss += float(error @ error)
             n += len(y)
@@ -251,8 +267,7 @@ def _epoch(start: NetworkState, lr: float, momentum: float, iterations: int, bat
                 v *= momentum
                 v -= lr * g
                 w += momentum * v - lr * g
-        if n:
-            yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss], "params": [w], "velocity": [v]})
+        return n, loss, w, v
 
     return run
 
@@ -262,29 +277,33 @@ def train(rows: DataFrame, state: NetworkState, epochs: int, lr: float = LEARNIN
           on_epoch: Callable[[NetworkState], None] | None = None) -> NetworkState:
     """Train from ``state`` for ``epochs`` more epochs over rows of example_id, features and label.
 
-    Each epoch is one Spark job over shards that are placed once and kept. ``on_epoch(state)`` is called
+    Each epoch is one Spark job over minibatches that are cut once and kept. It runs on their RDD, as planning a
+    query would take longer than an epoch. ``on_epoch(state)`` is called
     after each (for checkpoints). An epoch's loss is that of the averaged weights over all rows; the next
     pass over the rows measures it, so a state handed to ``on_epoch`` still lacks its own.
     """
-    data = in_shards(rows, shards).persist()
+    cut = in_shards(rows, shards).mapInArrow(_minibatches(batch_size), "inputs binary, labels binary")
+    data = cut.rdd.mapPartitionsWithIndex(lambda shard, batches: ((shard, bytes(x), bytes(y)) for x, y in batches))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    # one task for each core; how shards are dealt to tasks changes nothing
+    dealt = data.coalesce(min(shards, data.context.defaultParallelism))
 
-    def one_pass(updates: int):
-        return data.mapInArrow(_epoch(state, lr, momentum, updates, batch_size),
-                               "n long, loss double, params array<double>, velocity array<double>").collect()
+    def one_pass(updates: int) -> list[tuple[int, int, float, np.ndarray, np.ndarray]]:
+        return sorted(dealt.mapPartitions(_epoch(state, lr, momentum, updates)).collect(), key=lambda r: r[0])
 
-    def losses_with(results) -> list[float]:
+    def losses_with(results: list[tuple]) -> list[float]:
         if len(state.losses) == state.epoch:
             return state.losses
-        return state.losses + [sum(r["loss"] for r in results) / sum(r["n"] for r in results)]
+        return state.losses + [sum(r[2] for r in results) / sum(r[1] for r in results)]
 
     try:
         for _ in range(epochs):
             results = one_pass(iterations)
             if not results:
                 raise ValueError("no rows to train on")
-            share = np.array([r["n"] for r in results]) / sum(r["n"] for r in results)
-            state = NetworkState.from_flat(share @ np.array([r["params"] for r in results]),
-                                           share @ np.array([r["velocity"] for r in results]),
+            _, rows_in, _, weights, velocities = zip(*results, strict=True)
+            share = np.array(rows_in) / sum(rows_in)
+            state = NetworkState.from_flat(share @ np.array(weights), share @ np.array(velocities),
                                            state.n_in, state.n_hidden, state.epoch + 1, losses_with(results))
             if on_epoch is not None:
                 on_epoch(state)
