@@ -23,7 +23,7 @@ from ratinglab.session import shared_dir
 CAPACITY = 4096
 END_OF_TEXT = 1
 BLOCK_PIECES = 16_384
-ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 8, 4
+ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 4, 4, 4
 MOST_TASKS = 4096
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -111,29 +111,25 @@ def crossover(lengths: np.ndarray, one: np.ndarray, other: np.ndarray, capacity:
     return np.unique(child, return_inverse=True)[1]
 
 
-def first_solution(lengths: np.ndarray, capacity: int, rng: np.random.Generator | None) -> np.ndarray:
-    """Best fit of all pieces, longest first; with ``rng``, after some pieces in random order."""
-    pieces = np.arange(len(lengths))
-    early = rng.permutation(pieces)[:int(len(pieces) * rng.random() / 2)] if rng else pieces[:0]
-    order = np.concatenate([early, longest_first(lengths, np.setdiff1d(pieces, early))])
+def first_solution(lengths: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
+    """All pieces in random order, each put where it fits best."""
     bins = np.zeros(len(lengths), np.int64)
-    for piece, number in best_fit(lengths, order, {}, capacity).items():
+    for piece, number in best_fit(lengths, rng.permutation(len(lengths)), {}, capacity).items():
         bins[piece] = number
     return bins
 
 
 def evolve(lengths: np.ndarray, population: list[np.ndarray], capacity: int, seed: int,
            generations: int = GENERATIONS) -> list[np.ndarray]:
-    """The population after some generations, best first; at once if no solution could be better."""
+    """The population after some generations, best first. It starts with random solutions if it is empty, and
+    ends early once no solution could be better."""
     rng = np.random.default_rng(seed)
     fewest = -(-int(lengths.sum()) // capacity)
     rank = lambda solutions: sorted(solutions, key=lambda s: fitness(lengths, s, capacity), reverse=True)
-    population = rank(population or [first_solution(lengths, capacity, None)])
+    population = rank(population or [first_solution(lengths, capacity, rng) for _ in range(POPULATION)])
     for _ in range(generations):
         if -fitness(lengths, population[0], capacity)[0] <= fewest:
             break
-        while len(population) < POPULATION:
-            population.append(first_solution(lengths, capacity, rng))
         a, b = rng.permutation(len(population))[:2]
         population = rank([*population, crossover(lengths, population[a], population[b], capacity, rng),
                            crossover(lengths, population[0], population[b or a], capacity, rng)])[:POPULATION]

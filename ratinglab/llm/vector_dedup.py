@@ -19,7 +19,7 @@ from ratinglab.llm.cells import CELL, pair_cells
 from ratinglab.llm.components import connected_components, spanning_links
 from ratinglab.session import shared_dir
 
-TABLES, HASHES, PROBES, TURNS = 4, 2, 2, 3
+TABLES, HASHES, PROBES, TURNS = 4, 3, 3, 3
 SEED = 20240611
 
 
@@ -133,7 +133,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id"
                          "other": pa.array([None] * len(some) + [y for _, y in tree], pa.int64())})
 
     bucket = ["label", "width", "table", "bucket"]
-    found = (pair_cells(postings, bucket, "id").groupBy(*bucket, *CELL)
+    # cells are small but costly, so they are dealt to a set number of tasks, not merged by size
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (pair_cells(postings, bucket, "id").repartition(tasks, *bucket, *CELL).groupBy(*bucket, *CELL)
              .applyInArrow(linked, "id long, links long, other long").checkpoint())
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other is not null"), "id", "other")

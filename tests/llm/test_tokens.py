@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from ratinglab.llm import tokens
 from ratinglab.llm.byte_bpe import decode, encode
 from ratinglab.llm.jobs import BYTE_LEVEL_RANKS, FOLDING_TOKENIZER
-from ratinglab.llm.packing import evolve, first_solution, fitness, pack_documents
+from ratinglab.llm import packing
+from ratinglab.llm.packing import best_fit, evolve, fitness, longest_first, pack_documents
 from ratinglab.llm.token_shards import ShardLayout, permuted, read_shards, resume, write_shards
 from ratinglab.llm.tokens import byte_level_encoder, read_file, tokenizer_file
 
@@ -100,7 +101,21 @@ def test_packed_pieces_are_the_documents_without_gaps(docs):
 
 def test_evolution_improves_on_best_fit():
     lengths = np.random.default_rng(3).integers(20, 100, 120)
-    assert -fitness(lengths, first_solution(lengths, 150, None), 150)[0] == 49
+    assert len(set(best_fit(lengths, longest_first(lengths, np.arange(120)), {}, 150).values())) == 49
     best = evolve(lengths, [], 150, seed=1, generations=200)[0]
     assert np.bincount(best, lengths).max() <= 150
     assert -fitness(lengths, best, 150)[0] == 48 == -(-lengths.sum() // 150)
+
+
+def test_packings_of_documents_evolve_to_the_fewest_sequences(spark, sf_dir, monkeypatch):
+    pieces = packing.token_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_file(tokenizer_file(FOLDING_TOKENIZER)))
+    lengths = np.array([r["length"] for r in pieces.select("length").collect()])
+    crossed = []
+    crossover = packing.crossover
+    monkeypatch.setattr(packing, "crossover", lambda *given: crossed.append(1) or crossover(*given))
+    islands = [evolve(lengths, [], 4096, seed, generations=1) for seed in (1, 2)]
+    assert len(crossed) == 4
+    # the best of one island moves to the other and takes part there
+    moved = evolve(lengths, islands[0] + islands[1][:1], 4096, seed=3, generations=30)
+    assert fitness(lengths, moved[0], 4096) >= max(fitness(lengths, i[0], 4096) for i in islands)
+    assert -fitness(lengths, moved[0], 4096)[0] == -(-lengths.sum() // 4096)

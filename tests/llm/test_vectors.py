@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from ratinglab.llm.code_search import nearest_codes, sign_code
-from ratinglab.llm.vector_dedup import near_vectors
+from ratinglab.llm.vector_dedup import buckets, near_vectors, unit_rows
 from tests.llm.test_components import reachable
 
 
@@ -45,3 +45,12 @@ def test_sign_codes(spark):
     rows = [([1.0, -1.0, 0.0, 2.0],), ([-1.0] * 63 + [1.0],), (None,), ([],), ([1.0] * 65,)]
     df = spark.createDataFrame(rows, "v array<double>").select(sign_code("v"))
     assert [r[0] for r in df.collect()] == [9, -(1 << 63), None, None, None]
+
+
+def test_vectors_at_the_least_cosine_share_a_bucket():
+    rng = np.random.default_rng(6)
+    one, other = (unit_rows(rng.normal(size=(20_000, 64)).tolist()) for _ in range(2))
+    across = unit_rows((other - (one * other).sum(axis=1, keepdims=True) * one).tolist())
+    near = 0.98 * one + np.sqrt(1 - 0.98 ** 2) * across
+    shared = (buckets(one)[:, :, :, None] == buckets(near)[:, :, None, :]).any(axis=(1, 2, 3))
+    assert shared.mean() > 0.999
