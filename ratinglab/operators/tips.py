@@ -25,6 +25,7 @@ MAX_ID_SET_ROWS = 2_000_000
 MAX_VECTOR_ROWS = 500_000
 #: bounds the rows of token pieces, however many tips a business has
 PIECE_TOKENS = 1000
+PIECE_TIPS = 100
 
 
 def distinct_tips(tips: DataFrame) -> DataFrame:
@@ -154,6 +155,20 @@ def tip_texts(tips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_tips"))
 
 
+def text_pieces(tips: DataFrame, size: int = PIECE_TIPS) -> DataFrame:
+    """(business_id, piece, text, n_tips): the texts of ``tip_texts`` in pieces of ``size`` tips.
+
+    Tips get their place in one distributed sort, so no row or task holds all texts of a much-tipped business.
+    """
+    placed = position_within(tips.where("text is not null").select("business_id", "tip_id", "text"), [],
+                             [F.col("business_id"), F.col("tip_id")], "_place")
+    first = placed.groupBy("business_id").agg(F.min("_place").alias("_first"))
+    piece = F.floor((F.col("_place") - F.col("_first")) / size).cast("int")
+    in_order = F.array_sort(F.collect_list(F.struct("_place", "text")))
+    return (placed.join(broadcast_if_small(first), "business_id").groupBy("business_id", piece.alias("piece"))
+            .agg(F.array_join(F.transform(in_order, lambda t: t["text"]), " ").alias("text"), F.count(F.lit(1)).alias("n_tips")))
+
+
 def token_counts(tokens: DataFrame) -> DataFrame:
     """(business_id, token, n): the partial aggregate every per-business vector starts from."""
     return tokens.groupBy("business_id", "token").agg(F.count(F.lit(1)).alias("n"))

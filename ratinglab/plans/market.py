@@ -69,6 +69,67 @@ def noun_rating_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
                             mean_without.alias("mean_without"), (mean_with - mean_without).alias("lift"))
 
 
+def listing_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(business_id, is_open, categories) of each listing; an empty list if it has none."""
+    kept = F.filter("categories", lambda c: c.isNotNull())
+    return distinct_businesses(read_businesses(spark, tables_dir)).select(
+        "business_id", "is_open", F.coalesce(F.array_distinct(kept), F.array().cast("array<string>")).alias("categories"))
+
+
+def category_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and month: tips, customers, the share of all tips, and that share against a year before.
+
+    Tips are added up per listing, month and customer before categories multiply them, so a much-tipped
+    listing is reduced before the shuffle. Months are those of UTC, whatever the session's time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86_400).cast("int"))
+    written = tp.distinct_tips(tips(spark, tables_dir).select("tip_id", "business_id", "user_id", "created_at"))
+    visits = (written.groupBy("business_id", "user_id", F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+              .join(broadcast_if_small(listing_categories(spark, tables_dir)), "business_id")
+              .select("month", "user_id", "n", "categories").checkpoint())
+    totals = visits.groupBy("month").agg(F.sum("n").alias("all_tips")).checkpoint()
+    span = totals.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    counted = (visits.withColumn("category", F.explode("categories")).groupBy("category", "month", "user_id").agg(F.sum("n").alias("n"))
+               .groupBy("category", "month").agg(F.sum("n").alias("n_tips"), F.count(F.lit(1)).alias("n_customers")).checkpoint())
+    first, last = span.first()
+    months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month")))
+    each = (counted.select("category").distinct().select("category", months.alias("month"))
+            .join(counted, ["category", "month"], "left").join(F.broadcast(totals), "month", "left"))
+    share = F.coalesce("n_tips", F.lit(0)) / F.col("all_tips")
+    earlier = F.lag("share", 12).over(Window.partitionBy("category").orderBy("month"))
+    return (each.withColumn("share", share).withColumn("earlier", earlier)
+            .select("category", "month", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_tips", "n_customers")],
+                    "share", F.when(F.col("earlier") > 0, F.col("share") / F.col("earlier")).alias("growth")))
+
+
+SURVIVAL_YEARS = 4
+
+
+def category_survival(spark: SparkSession, tables_dir: str, years: int = SURVIVAL_YEARS) -> DataFrame:
+    """Per category and number of years, the share of its listings that stay open that long (Kaplan-Meier).
+
+    A listing lives from its first tip to its last if it is closed, else to the latest tip of all. Listings are
+    counted by category and age in days first, so later steps see at most one row for each day of age.
+    """
+    seen = tips(spark, tables_dir).groupBy("business_id").agg(
+        F.min(F.unix_micros("created_at")).alias("born"), F.max(F.unix_micros("created_at")).alias("last")).checkpoint()
+    now = seen.agg(F.max("last")).first()[0]
+    closed = F.col("is_open") == 0
+    age = F.floor((F.when(closed, F.col("last")).otherwise(F.lit(now)) - F.col("born")) / 86_400_000_000)
+    ages = (seen.join(listing_categories(spark, tables_dir), "business_id")
+            .select(F.explode("categories").alias("category"), age.alias("age"), closed.cast("long").alias("closed"))
+            .groupBy("category", "age").agg(F.count(F.lit(1)).alias("n"), F.sum("closed").alias("closed")))
+    as_old = Window.partitionBy("category").orderBy(F.desc("age"))
+    each = ages.withColumn("stays", 1 - F.col("closed") / F.sum("n").over(as_old)).withColumn(
+        "years", F.explode(F.sequence(F.lit(1), F.lit(years))))
+    young = F.col("age") < 365 * F.col("years")
+    watched = F.sum(F.when(young, 0).otherwise(F.col("n")))
+    return each.groupBy("category", "years").agg(
+        F.sum("n").alias("n_listings"), F.sum(F.when(young, F.col("closed")).otherwise(0)).alias("n_closed"),
+        watched.alias("n_watched"),
+        F.when(watched > 0, F.product(F.when(young, F.col("stays")).otherwise(1.0))).alias("share_open"))
+
+
 TOP_CATEGORIES = 5
 
 
@@ -156,3 +217,52 @@ SELECT term, n_with, terms.s / n_with AS mean_with, n - n_with AS n_without,
        terms.s / n_with - (totals.s - terms.s) / nullif(n - n_with, 0) AS lift
 FROM terms, totals
 """
+
+TIPPED_LISTINGS_SQL = """
+WITH listings AS (
+  SELECT DISTINCT ON (business_id) business_id, is_open,
+         coalesce(list_distinct(list_filter(categories, lambda c: c IS NOT NULL)), []) AS categories
+  FROM businesses),
+written AS (SELECT DISTINCT tip_id, business_id, user_id, created_at FROM tips),
+"""
+
+CATEGORY_DEMAND_TREND_SQL = TIPPED_LISTINGS_SQL + """
+counted AS (
+  SELECT CAST(date_trunc('month', w.created_at AT TIME ZONE 'UTC') AS DATE) AS month, w.user_id, l.categories
+  FROM written w JOIN listings l USING (business_id)),
+totals AS (SELECT month, count(*) AS n FROM counted GROUP BY 1),
+months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM totals),
+each AS (SELECT month, user_id, unnest(categories) AS category FROM counted),
+sums AS (SELECT category, month, count(*) AS n_tips, count(DISTINCT user_id) AS n_customers FROM each GROUP BY 1, 2),
+filled AS (
+  SELECT c.category, m.month, coalesce(s.n_tips, 0) AS n_tips, coalesce(s.n_customers, 0) AS n_customers,
+         coalesce(s.n_tips, 0) / t.n AS share
+  FROM (SELECT DISTINCT category FROM each) c CROSS JOIN months m
+  LEFT JOIN sums s ON s.category = c.category AND s.month = m.month LEFT JOIN totals t ON t.month = m.month)
+SELECT a.category, a.month, a.n_tips, a.n_customers, a.share, a.share / nullif(b.share, 0) AS growth
+FROM filled a LEFT JOIN filled b ON b.category = a.category AND b.month = a.month - INTERVAL 12 MONTH
+"""
+
+CATEGORY_SURVIVAL_SQL = TIPPED_LISTINGS_SQL + """
+spans AS (SELECT business_id, epoch_us(min(created_at)) AS born, epoch_us(max(created_at)) AS last FROM written GROUP BY 1),
+lives AS (
+  SELECT l.is_open = 0 AS closed, l.categories,
+         (CASE WHEN l.is_open = 0 THEN s.last ELSE (SELECT max(last) FROM spans) END - s.born) // 86400000000 AS age
+  FROM listings l JOIN spans s USING (business_id)),
+each AS (SELECT unnest(categories) AS category, closed, age FROM lives),
+steps AS (
+  SELECT a.category, a.age, 1 - (SELECT count(*) FROM each b WHERE b.category = a.category AND b.age = a.age AND b.closed)
+         / (SELECT count(*) FROM each b WHERE b.category = a.category AND b.age >= a.age) AS stays
+  FROM (SELECT DISTINCT category, age FROM each WHERE closed) a),
+counts AS (
+  SELECT category, years, count(*) AS n_listings, count(*) FILTER (closed AND age < 365 * years) AS n_closed,
+         count(*) FILTER (age >= 365 * years) AS n_watched
+  FROM each, (SELECT unnest([1, 2, 3, 4]) AS years) GROUP BY 1, 2),
+shares AS (
+  SELECT c.category, c.years, product(s.stays) AS share
+  FROM counts c JOIN steps s ON s.category = c.category AND s.age < 365 * c.years GROUP BY 1, 2)
+SELECT category, CAST(years AS INTEGER) AS years, n_listings, n_closed, n_watched,
+       CASE WHEN n_watched > 0 THEN coalesce(share, 1) END AS share_open
+FROM counts LEFT JOIN shares USING (category, years)
+"""

@@ -161,6 +161,11 @@ def business_tip_text(spark: SparkSession, tables_dir: str, state: str = DEFAULT
     return tp.tip_texts(tips).select("business_id", "text", F.col("n_tips").cast("long").alias("n_tips"))
 
 
+def business_text_pieces(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """The texts of ``business_tip_text`` in pieces of at most 100 tips, whatever a business's share of tips."""
+    return tp.text_pieces(region_tip_rows(spark, tables_dir, state).select("tip_id", "business_id", "text"))
+
+
 def tip_vectors_fixed(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Mean fixed hashed 30-slot vector of each region business's vocabulary tokens."""
     return region_tip_vectors_fixed(spark, tables_dir, state).select("business_id", "vector")
@@ -279,6 +284,12 @@ BUSINESS_TIP_TEXT_SQL = "WITH " + DISTINCT_TIPS_SQL + """done AS (SELECT 1)
 SELECT business_id, string_agg(text, ' ' ORDER BY tip_id) AS text, count(*) AS n_tips
 FROM rtips WHERE text IS NOT NULL GROUP BY business_id"""
 
+BUSINESS_TEXT_PIECES_SQL = "WITH " + DISTINCT_TIPS_SQL + """placed AS (
+  SELECT *, CAST((row_number() OVER (PARTITION BY business_id ORDER BY tip_id) - 1) // 100 AS INTEGER) AS piece
+  FROM rtips WHERE text IS NOT NULL)
+SELECT business_id, piece, string_agg(text, ' ' ORDER BY tip_id) AS text, count(*) AS n_tips
+FROM placed GROUP BY business_id, piece"""
+
 HASHED_TOKEN_VECTORS_SQL = """
 slots30 AS (SELECT range AS j FROM range(30)),
 tv AS (

@@ -14,6 +14,8 @@ SQL = {
     market.nearest_rivals: market.NEAREST_RIVALS_SQL,
     market.city_category_market: market.CITY_CATEGORY_MARKET_SQL,
     market.noun_rating_lift: market.NOUN_RATING_LIFT_SQL,
+    market.category_demand_trend: market.CATEGORY_DEMAND_TREND_SQL,
+    market.category_survival: market.CATEGORY_SURVIVAL_SQL,
 }
 
 

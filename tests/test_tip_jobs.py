@@ -18,6 +18,7 @@ CASES = [
     (P.business_token_lists, P.BUSINESS_TOKEN_LISTS_SQL),
     (P.business_token_pieces, P.BUSINESS_TOKEN_PIECES_SQL),
     (P.business_tip_text, P.BUSINESS_TIP_TEXT_SQL),
+    (P.business_text_pieces, P.BUSINESS_TEXT_PIECES_SQL),
     (P.tip_vectors_fixed, P.TIP_VECTORS_FIXED_SQL),
     (P.tip_vectors_all_fixed, P.TIP_VECTORS_ALL_FIXED_SQL),
     (P.combined_features_fixed, P.COMBINED_FEATURES_FIXED_SQL),
