@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training adds up n-gram counts per language; the matrix of log probabilities (languages x buckets) has a
-fixed size and is broadcast. Scoring counts a batch's n-grams per text and multiplies.
+fixed size and is broadcast. Scoring adds up the matrix rows of the n-grams that occur, a batch at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 GRAMS = (1, 2, 3)
 BATCH_CHARS = 1 << 20
+BATCH_GRAMS = 1 << 18
 
 
 def gram_buckets(codes: np.ndarray, grams: int) -> np.ndarray:
@@ -29,16 +30,17 @@ def gram_buckets(codes: np.ndarray, grams: int) -> np.ndarray:
     return mixed & np.uint32(BUCKETS - 1)
 
 
-def gram_counts(texts: list[str | None]) -> np.ndarray:
-    """(texts x buckets) counts over the whole texts, lower-cased; null counts as empty."""
-    counts = np.zeros((len(texts), BUCKETS))
-    for row, text in enumerate(texts):
-        codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
-        for at in range(0, len(codes), BATCH_CHARS):
-            for grams in GRAMS:
-                piece = codes[at:at + BATCH_CHARS + grams - 1]
-                counts[row] += np.bincount(gram_buckets(piece, grams), minlength=BUCKETS)
-    return counts
+def text_buckets(text: str | None, chars: int = BATCH_CHARS) -> Iterator[np.ndarray]:
+    """The buckets of all n-grams of a whole text, lower-cased, in arrays of at most ``chars``; none for null."""
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
+    for at in range(0, len(codes), chars):
+        for grams in GRAMS:
+            yield gram_buckets(codes[at:at + chars + grams - 1], grams)
+
+
+def gram_counts(text: str | None) -> np.ndarray:
+    """How often each bucket occurs in a whole text."""
+    return sum((np.bincount(buckets, minlength=BUCKETS) for buckets in text_buckets(text)), np.zeros(BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,28 @@ class LanguageModel:
     languages: list[str]
     log_probabilities: np.ndarray  # (buckets x languages)
 
+    def log_likelihoods(self, texts: list[str | None]) -> np.ndarray:
+        """(texts x languages), from the n-grams that occur only."""
+        likely = np.zeros((len(texts), len(self.languages)))
+        rows, held, size = [], [], 0
+
+        def add_up() -> None:
+            if held:
+                begins = np.cumsum([0, *map(len, held[:-1])])
+                np.add.at(likely, rows, np.add.reduceat(self.log_probabilities[np.concatenate(held)], begins))
+
+        for row, text in enumerate(texts):
+            for buckets in text_buckets(text, BATCH_GRAMS):
+                if len(buckets):
+                    rows.append(row)
+                    held.append(buckets)
+                    size += len(buckets)
+                if size > BATCH_GRAMS:
+                    add_up()
+                    rows, held, size = [], [], 0
+        add_up()
+        return likely
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its posterior probability.
 
@@ -54,7 +78,7 @@ class LanguageModel:
         """
         found, sure = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for at in range(0, len(texts) if self.languages else 0, 64):
-            likely = gram_counts(texts[at:at + 64]) @ self.log_probabilities
+            likely = self.log_likelihoods(texts[at:at + 64])
             best = likely.argmax(axis=1)
             odds = np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
             for i, text in enumerate(texts[at:at + 64]):
@@ -77,7 +101,7 @@ def fit_language(docs: DataFrame, max_documents: int = 20_000, tasks: int = 32,
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                totals[lang] = totals.get(lang, 0) + gram_counts([text])[0]
+                totals[lang] = totals.get(lang, 0) + gram_counts(text)
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen].astype(np.int64)})

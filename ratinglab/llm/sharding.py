@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratinglab.session import shared_dir
+from ratinglab.session import new_output_path, shared_dir
 from ratinglab.sources.sinks import sink_parquet
 
 SLOTS = 4096
@@ -107,14 +107,16 @@ def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS, id_co
 
     ``size`` is the text's UTF-8 bytes plus 1; a null text counts as empty. Shards hold nearly equal
     bytes unless one slot holds more than a shard's share. Rows repeating an id lie in the same slot.
-    The map of slots is written to the shared folder before the records are placed. Other columns are
-    not read; no rows give no rows.
+    Version 1 of the slot map is saved below the shared folder, and the records are placed by what was saved.
+    Other columns are not read; no rows give no rows.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_dir(spark)
     text = F.coalesce(F.col(text_col), F.lit(""))
     records = docs.select(F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"),
                           F.crc32(text.cast("binary")).alias("text_crc32"),
                           slot_of(id_col, slots).alias("virtual_slot")).checkpoint()
-    slot_map = first_map(slot_loads(records, "virtual_slot", "size", slots), shards).checkpoint()
-    return place_records(records, slot_map, [id_col, "text_crc32", "size"]).select(
+    path = new_output_path(spark, "slot-map")
+    save_map(first_map(slot_loads(records, "virtual_slot", "size", slots), shards).checkpoint(), path)
+    return place_records(records, load_map(spark, path, 1), [id_col, "text_crc32", "size"]).select(
         id_col, "size", "text_crc32", "virtual_slot", "shard", "place")
