@@ -18,17 +18,23 @@ LEAST_CERTAINTY = 0.5
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that a model of the folder's ``labels`` accepts."""
+    """The documents that a model of the folder's ``labels`` accepts.
+
+    Null and empty texts are scored like others. Repeated rows are judged alike; no rows give no rows.
+    """
     model = quality.fit_quality(docs, jobs.read(spark, tables_dir, "labels"))
     return docs.where(quality.quality_score("text", model) >= quality.CUT)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents whose text is in one of the languages that ``docs`` are marked with."""
-    found = language.language_of(docs, "text", language.fit_language(docs))
-    return (docs.withColumn("_found", found)
-            .where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_CERTAINTY))
-            .drop("_found"))
+    """The documents whose text is in one of the languages that ``docs`` are marked with.
+
+    Null texts and texts without a letter go. Without any marked document, all go.
+    """
+    found = max(docs.columns, key=len) + "_found"  # clashes with no column
+    return (docs.withColumn(found, language.language_of(docs, "text", language.fit_language(docs)))
+            .where((F.col(found)["lang_pred"] != language.UNKNOWN) & (F.col(found)["score"] >= LEAST_CERTAINTY))
+            .drop(found))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
