@@ -88,6 +88,9 @@ def nearest_rivals(businesses: DataFrame, k: int = RIVALS, radius: float = RADIU
     to a wider one, so a listing in a crowded town never meets the whole town. Of the rivals at one spot only
     the first ``k + 1`` ids of a category can be among anyone's nearest, so a crowded address does not matter
     either.
+
+    Each search joins by merging. A listing asks in many cells under each category, which size estimates leave
+    out, so Spark would take that side for a small one and gather it in the driver to broadcast it.
     """
     shared_dir(businesses.sparkSession)
     kinds = F.array_distinct(F.filter("categories", lambda c: c.rlike(r"\S")))
@@ -107,7 +110,7 @@ def nearest_rivals(businesses: DataFrame, k: int = RIVALS, radius: float = RADIU
         reach = radius / FINER ** step
         asking = (waiting.withColumn("cell", F.explode(cells_around(reach))).withColumn("kind", F.explode("kinds"))
                   .withColumnsRenamed({"latitude": "lat", "longitude": "lon"}).drop("kinds"))
-        near = (asking.join(rivals.withColumn("cell", cell(reach)), ["cell", "kind"])
+        near = (asking.join(rivals.withColumn("cell", cell(reach)).hint("merge"), ["cell", "kind"])
                 .where("rival_id <> business_id")
                 .select("business_id", "rival_id", distance_km("lat", "lon", "latitude", "longitude").alias("distance_km"),
                         "rival_stars")

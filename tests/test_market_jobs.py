@@ -71,6 +71,33 @@ def test_rivals_need_coordinates_and_a_common_category(spark):
     assert [tuple(r) for r in found] == [("a", 1, "b", 0.0, None)]
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, spark):
+    """The plans of all tables that are checkpointed during the test."""
+    plans, table = [], type(spark.range(1))
+    checkpoint = table.checkpoint
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(table, "checkpoint", noted)
+    return plans
+
+
+def test_no_search_for_rivals_broadcasts_its_cells(spark, scratch, stored_plans):
+    # a stored table, since only its size is estimated
+    listings(spark, [("a", 1.0, 1.0, 1, ["Bar"], 1.0), ("b", 1.0, 1.0, 1, ["Bar"], 1.0)]).write.parquet(f"{scratch}/businesses.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        market.nearest_rivals(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for plan in stored_plans for line in plan.splitlines() if "Join [cell" in line]
+    assert len(joins) == places.SEARCHES and all("SortMergeJoin" in join for join in joins)
+
+
 def test_nouns_count_once_for_each_business(spark, scratch):
     # made-up tips
     listings(spark, [("a", 0.0, 0.0, 1, [], 5.0), ("b", 0.0, 0.0, 1, [], 2.0), ("c", 0.0, 0.0, 1, [], None),
