@@ -76,22 +76,29 @@ def listing_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
         "business_id", "is_open", F.coalesce(F.array_distinct(kept), F.array().cast("array<string>")).alias("categories"))
 
 
+#: So many visits (a customer's to a listing in a month) are counted by category in one task.
+VISITS_PER_TASK = 100_000
+
+
 def category_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category and month: tips, customers, the share of all tips, and that share against a year before.
 
     Tips are added up per listing, month and customer before categories multiply them, so a much-tipped
-    listing is reduced before the shuffle. Months are those of UTC, whatever the session's time zone.
+    listing is reduced before the shuffle. Customers are then dealt to tasks by month, so that a task sees all
+    visits of its customers and holds a bounded number of them, however many a single listing has. Months are
+    those of UTC, whatever the session's time zone.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86_400).cast("int"))
     written = tp.distinct_tips(tips(spark, tables_dir).select("tip_id", "business_id", "user_id", "created_at"))
     visits = (written.groupBy("business_id", "user_id", F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
               .join(broadcast_if_small(listing_categories(spark, tables_dir)), "business_id")
               .select("month", "user_id", "n", "categories").checkpoint())
-    totals = visits.groupBy("month").agg(F.sum("n").alias("all_tips")).checkpoint()
-    span = totals.agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    counted = (visits.withColumn("category", F.explode("categories")).groupBy("category", "month", "user_id").agg(F.sum("n").alias("n"))
+    totals = visits.groupBy("month").agg(F.sum("n").alias("all_tips"), F.count(F.lit(1)).alias("visits")).checkpoint()
+    first, last, size = totals.agg(F.min("month"), F.max("month"), F.sum("visits")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // VISITS_PER_TASK + 1)
+    counted = (visits.repartition(tasks, "month", "user_id").withColumn("category", F.explode("categories"))
+               .groupBy("category", "month", "user_id").agg(F.sum("n").alias("n"))
                .groupBy("category", "month").agg(F.sum("n").alias("n_tips"), F.count(F.lit(1)).alias("n_customers")).checkpoint())
-    first, last = span.first()
     months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month")))
     each = (counted.select("category").distinct().select("category", months.alias("month"))
             .join(counted, ["category", "month"], "left").join(F.broadcast(totals), "month", "left"))

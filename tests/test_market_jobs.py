@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -98,6 +100,18 @@ def test_no_search_for_rivals_broadcasts_its_cells(spark, scratch, stored_plans)
     assert len(joins) == places.SEARCHES and all("SortMergeJoin" in join for join in joins)
 
 
+def test_visits_to_one_listing_are_counted_in_many_tasks(spark, scratch, stored_plans, monkeypatch):
+    monkeypatch.setattr(market, "VISITS_PER_TASK", 10, raising=False)
+    listings(spark, [("a", 0.0, 0.0, 1, ["Bar", "Gym"], 5.0)]).write.parquet(f"{scratch}/businesses.parquet")
+    blank = dict.fromkeys(TIP_SCHEMA.names) | {"business_id": "a", "created_at": datetime(2020, 1, 15, tzinfo=UTC)}
+    rows = [blank | {"tip_id": i, "user_id": f"u{i % 300}"} for i in range(400)]
+    spark.createDataFrame([tuple(r[n] for n in TIP_SCHEMA.names) for r in rows], TIP_SCHEMA).write.parquet(f"{scratch}/tips.parquet")
+    found = sorted(tuple(r) for r in market.category_demand_trend(spark, scratch).collect())
+    assert found == [(kind, date(2020, 1, 1), 400, 300, 1.0, None) for kind in ("Bar", "Gym")]
+    shuffles = re.findall(r"hashpartitioning\(([^()]*user_id#\d+), (\d+)\)", stored_plans[-1])
+    assert [(re.sub(r"#\d+", "", keys), int(tasks)) for keys, tasks in shuffles] == [("month, user_id", 31)]
+
+
 def test_nouns_count_once_for_each_business(spark, scratch):
     # made-up tips
     listings(spark, [("a", 0.0, 0.0, 1, [], 5.0), ("b", 0.0, 0.0, 1, [], 2.0), ("c", 0.0, 0.0, 1, [], None),
